@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from sportframe.plans import audit_jobs as aj
 from sportframe.plans import football_jobs as fj
+from sportframe.plans import match_jobs as mj
 
 JOBS = {
     "dense_minute_grid": fj.run_dense_minute_grid,
@@ -15,4 +17,31 @@ JOBS = {
     "first_half_totals": fj.run_first_half_totals,
     "time_encodings": fj.run_time_encodings,
     "label_distribution": fj.run_label_distribution,
+    "enrich_events": mj.run_enrich_events,
+    "match_summary": mj.run_match_summary,
+    "team_results": mj.run_team_results,
+    "team_form": mj.run_team_form,
+    "attach_team_form": mj.run_attach_team_form,
+    "team_strength": mj.run_team_strength,
+    "apply_team_strength": mj.run_apply_team_strength,
+    "temporal_split": mj.run_temporal_split,
+    "grouped_split": mj.run_grouped_split,
+    "split_membership": mj.run_split_membership,
+    "class_weights": mj.run_class_weights,
+    "column_profile": aj.run_column_profile,
+    "approx_column_percentiles": aj.run_approx_column_percentiles,
+    "null_report": aj.run_null_report,
+    "dataset_overview": aj.run_dataset_overview,
+    "join_key_checks": aj.run_join_key_checks,
+    "join_summary": aj.run_join_summary,
+    "duplicate_report": aj.run_duplicate_report,
+    "order_consistency": aj.run_order_consistency,
+    "range_violations": aj.run_range_violations,
+    "binary_validation": aj.run_binary_validation,
+    "date_diagnostics": aj.run_date_diagnostics,
+    "group_size_stats": aj.run_group_size_stats,
+    "time_histogram": aj.run_time_histogram,
+    "side_totals": aj.run_side_totals,
+    "goal_semantics": aj.run_goal_semantics,
+    "label_validation": aj.run_label_validation,
 }

@@ -17,6 +17,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"create view {t} as select * from read_parquet('{path}')")
+            con.execute(f"set variable {t}_path = '{path}'")
     return con
 
 
