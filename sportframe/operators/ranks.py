@@ -49,3 +49,96 @@ def global_rank(
 def hash_bucket(value: Column, bits: int = 10) -> Column:
     """Bucket of a 64-bit hash by its top bits: ordered, uniform, 2**bits values."""
     return F.shiftrightunsigned(value, 64 - bits)
+
+
+def running_totals(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    weights: Sequence[str],
+    descending: bool = False,
+    buckets: int = 256,
+) -> tuple[DataFrame, DataFrame]:
+    """Inclusive running sums of ``weights`` over distinct ``value`` in each group.
+
+    ``df`` holds one row per (groups, value) with the weights already summed. Values are
+    cut into about ``buckets`` equal-count ranges per group (approximate quantiles fixed
+    once), each range is summed on its own, and the small per-bucket table supplies the
+    offsets. Returns (running rows, bucket table); running rows carry ``_bucket`` and
+    ``cum_<w>`` / ``prev_<w>`` (inclusive / exclusive totals); the bucket table carries
+    ``_bucket``, ``lo_<w>`` (total before the bucket) and ``hi_<w>`` (total through it).
+    """
+    g = list(groups)
+    qs = [i / buckets for i in range(1, buckets)]
+    edges = df.groupBy(*g).agg(F.percentile_approx(value, qs, 10 * buckets).alias("_edges"))
+    v = F.col(value)
+    if descending:
+        bucket = F.size(F.filter("_edges", lambda e: e > v))
+    else:
+        bucket = F.size(F.filter("_edges", lambda e: e < v))
+    x = df.join(edges, g).withColumn("_bucket", bucket).drop("_edges")
+    sizes = x.groupBy(*g, "_bucket").agg(*[F.sum(w).alias(f"_s_{w}") for w in weights])
+    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_table = sizes.select(
+        *g,
+        "_bucket",
+        *[F.coalesce(F.sum(f"_s_{w}").over(before), F.lit(0)).alias(f"lo_{w}") for w in weights],
+        *[f"_s_{w}" for w in weights],
+    )
+    bucket_table = bucket_table.select(
+        *g, "_bucket",
+        *[F.col(f"lo_{w}") for w in weights],
+        *[(F.col(f"lo_{w}") + F.col(f"_s_{w}")).alias(f"hi_{w}") for w in weights],
+    )
+    order = v.desc() if descending else v.asc()
+    inside = Window.partitionBy(*g, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = x.join(bucket_table.select(*g, "_bucket", *[f"lo_{w}" for w in weights]), [*g, "_bucket"])
+    running = running.select(
+        *x.columns,
+        *[(F.col(f"lo_{w}") + F.sum(w).over(inside)).alias(f"cum_{w}") for w in weights],
+    )
+    running = running.select(
+        "*", *[(F.col(f"cum_{w}") - F.col(w)).alias(f"prev_{w}") for w in weights]
+    )
+    return running, bucket_table
+
+
+def exact_quantiles(
+    df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float], name: str = "q"
+) -> DataFrame:
+    """Quantiles per group interpolating linearly between order statistics.
+
+    Returns (groups, q, value) with value null for an empty group. Works from counts per
+    distinct value and bucketed running counts, so no group is sorted in one task.
+    """
+    g = list(groups)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_c"))
+    running, bucket_table = running_totals(counts, g, value, ["_c"])
+    n = counts.groupBy(*g).agg(F.sum("_c").alias("_n"))
+    targets = n.select(
+        *g,
+        "_n",
+        F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias(name),
+    ).withColumn("_h", (F.col("_n") - 1) * F.col(name))
+    targets = targets.select(
+        "*",
+        (F.floor("_h") + 1).cast("bigint").alias("_r1"),
+        (F.ceil("_h") + 1).cast("bigint").alias("_r2"),
+    )
+    # Each needed rank r falls in the bucket whose running range (lo, hi] holds it.
+    pairs = targets.select(*g, name, "_h", F.explode(F.array(
+        F.struct(F.lit(1).alias("_which"), F.col("_r1").alias("_r")),
+        F.struct(F.lit(2).alias("_which"), F.col("_r2").alias("_r")),
+    )).alias("_p")).select(*g, name, "_h", "_p._which", "_p._r")
+    located = pairs.join(bucket_table, g).where(
+        (F.col("_r") > F.col("lo__c")) & (F.col("_r") <= F.col("hi__c"))
+    ).select(*g, name, "_h", "_which", "_r", "_bucket")
+    hit = located.join(running.select(*g, "_bucket", value, "cum__c", "prev__c"), [*g, "_bucket"]).where(
+        (F.col("_r") > F.col("prev__c")) & (F.col("_r") <= F.col("cum__c"))
+    )
+    vals = hit.groupBy(*g, name, "_h").agg(
+        F.max(F.when(F.col("_which") == 1, F.col(value))).alias("_v1"),
+        F.max(F.when(F.col("_which") == 2, F.col(value))).alias("_v2"),
+    )
+    frac = F.col("_h") - F.floor("_h")
+    return vals.select(*g, name, (F.col("_v1") + (F.col("_v2") - F.col("_v1")) * frac).cast("double").alias("value"))

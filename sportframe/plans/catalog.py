@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from sportframe.plans import audit_jobs as aj
+from sportframe.plans import evaluation_jobs as ej
 from sportframe.plans import football_jobs as fj
 from sportframe.plans import match_jobs as mj
 
@@ -44,4 +45,23 @@ JOBS = {
     "side_totals": aj.run_side_totals,
     "goal_semantics": aj.run_goal_semantics,
     "label_validation": aj.run_label_validation,
+    "binary_metrics": ej.run_binary_metrics,
+    "ranking_auc": ej.run_ranking_auc,
+    "top_decile_lift": ej.run_top_decile_lift,
+    "confusion_matrix": ej.run_confusion_matrix,
+    "threshold_curve": ej.run_threshold_curve,
+    "best_threshold": ej.run_best_threshold,
+    "constrained_threshold": ej.run_constrained_threshold,
+    "threshold_modes": ej.run_threshold_modes,
+    "reliability_bins": ej.run_reliability_bins,
+    "roc_pr_points": ej.run_roc_pr_points,
+    "prediction_outcomes": ej.run_prediction_outcomes,
+    "top_errors": ej.run_top_errors,
+    "outcome_pivot": ej.run_outcome_pivot,
+    "metric_deltas": ej.run_metric_deltas,
+    "model_leaderboard": ej.run_model_leaderboard,
+    "segment_metrics": ej.run_segment_metrics,
+    "platt_calibration": ej.run_platt_calibration,
+    "isotonic_calibration": ej.run_isotonic_calibration,
+    "overfitting_report": ej.run_overfitting_report,
 }
