@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from sportframe.plans import audit_jobs as aj
+from sportframe.plans import basketball_jobs as bj
 from sportframe.plans import evaluation_jobs as ej
 from sportframe.plans import football_jobs as fj
 from sportframe.plans import match_jobs as mj
@@ -64,4 +65,20 @@ JOBS = {
     "platt_calibration": ej.run_platt_calibration,
     "isotonic_calibration": ej.run_isotonic_calibration,
     "overfitting_report": ej.run_overfitting_report,
+    "basketball_merge": bj.run_basketball_merge,
+    "play_labels": bj.run_play_labels,
+    "play_side_labels": bj.run_play_side_labels,
+    "forward_fill_score": bj.run_forward_fill_score,
+    "join_coverage": bj.run_join_coverage,
+    "plays_for_games": bj.run_plays_for_games,
+    "tracking_file_report": bj.run_tracking_file_report,
+    "tracking_inventory": bj.run_tracking_inventory,
+    "tracking_frames": bj.run_tracking_frames,
+    "stride_sample": bj.run_stride_sample,
+    "frame_geometry": bj.run_frame_geometry,
+    "event_movement": bj.run_event_movement,
+    "possession_summary": bj.run_possession_summary,
+    "rank_intensity": bj.run_rank_intensity,
+    "tracking_possessions": bj.run_tracking_possessions,
+    "dangerous_possession": bj.run_dangerous_possession,
 }
