@@ -5,6 +5,7 @@ from __future__ import annotations
 from sportframe.plans import audit_jobs as aj
 from sportframe.plans import basketball_jobs as bj
 from sportframe.plans import evaluation_jobs as ej
+from sportframe.plans import feature_jobs as xj
 from sportframe.plans import football_jobs as fj
 from sportframe.plans import match_jobs as mj
 
@@ -81,4 +82,9 @@ JOBS = {
     "rank_intensity": bj.run_rank_intensity,
     "tracking_possessions": bj.run_tracking_possessions,
     "dangerous_possession": bj.run_dangerous_possession,
+    "event_code_flags": xj.run_event_code_flags,
+    "normalize_events": xj.run_normalize_events,
+    "first_half_minute_table": xj.run_first_half_minute_table,
+    "first_half_features": xj.run_first_half_features,
+    "context_flags": xj.run_context_flags,
 }
