@@ -8,6 +8,7 @@ from sportframe.plans import evaluation_jobs as ej
 from sportframe.plans import feature_jobs as xj
 from sportframe.plans import football_jobs as fj
 from sportframe.plans import match_jobs as mj
+from sportframe.plans import stage_jobs as sj
 
 JOBS = {
     "dense_minute_grid": fj.run_dense_minute_grid,
@@ -87,4 +88,6 @@ JOBS = {
     "first_half_minute_table": xj.run_first_half_minute_table,
     "first_half_features": xj.run_first_half_features,
     "context_flags": xj.run_context_flags,
+    "load_match_events": sj.run_load_match_events,
+    "event_upsert": sj.run_event_upsert,
 }
