@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from sportframe.plans import audit_jobs as aj
 from sportframe.plans import basketball_jobs as bj
+from sportframe.plans import dataset_jobs as dj
 from sportframe.plans import evaluation_jobs as ej
 from sportframe.plans import feature_jobs as xj
 from sportframe.plans import football_jobs as fj
@@ -90,4 +91,15 @@ JOBS = {
     "context_flags": xj.run_context_flags,
     "load_match_events": sj.run_load_match_events,
     "event_upsert": sj.run_event_upsert,
+    "shot_quality": dj.run_shot_quality,
+    "feature_scaling": dj.run_feature_scaling,
+    "sequence_dataset": dj.run_sequence_dataset,
+    "sequence_diagnostics": dj.run_sequence_diagnostics,
+    "sequence_store": dj.run_sequence_store,
+    "next_half_forecast": dj.run_next_half_forecast,
+    "feature_importance": dj.run_feature_importance,
+    "target_correlations": dj.run_target_correlations,
+    "feature_ablation": dj.run_feature_ablation,
+    "score_sequences": dj.run_score_sequences,
+    "fitted_state_store": dj.run_fitted_state_store,
 }
