@@ -56,26 +56,26 @@ def matches_with_events(matches: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def grouped_split(
-    ids: DataFrame, seed: int = 42, test_share: float = 0.2, val_share: float = 0.1
+    ids: DataFrame, seed: int = 42, test_share: float = 0.2, val_share: float = 0.1, key: str = KEY
 ) -> DataFrame:
     """Seeded random split of distinct ids by their rank in a seeded hash order.
 
     Cutting the hash order by counts gives shares exact up to rounding; the same seed and
     input always give the same assignment.
     """
-    distinct = ids.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-    h = F.xxhash64(F.lit(seed), F.col(KEY))
+    distinct = ids.select(key).where(F.col(key).isNotNull()).distinct()
+    h = F.xxhash64(F.lit(seed), F.col(key))
     with_h = distinct.withColumn("_h", h)
     # xxhash64 is signed; flip the sign bit so unsigned bucket order matches signed order.
     ordered = F.col("_h").bitwiseXOR(F.lit(-(2**63)))
-    ranked = global_rank(with_h, hash_bucket(ordered), [F.col("_h"), F.col(KEY)])
+    ranked = global_rank(with_h, hash_bucket(ordered), [F.col("_h"), F.col(key)])
     n = distinct.count()
     n_test = int(round(n * test_share))
     n_val = int(round(n * val_share))
     n_train = n - n_test - n_val
     r = F.col("rank")
     split = F.when(r <= n_train, "train").when(r <= n_train + n_val, "validation").otherwise("test")
-    return ranked.select(KEY, split.alias("split"))
+    return ranked.select(key, split.alias("split"))
 
 
 SPLIT_NAMES = ("train", "validation", "test", "unused", "none")

@@ -140,3 +140,75 @@ def run_dangerous_possession(spark: SparkSession, base_dir: str, stride: int = D
     return run_tracking_possessions(spark, base_dir, stride).select(
         "game_id", "event_pos", "possession_id", "ball_hoop_dist", "min_player_hoop_dist", "low_shot_clock",
         "players_near_hoop", "intensity", "possession_is_dangerous")
+
+
+def late_game_plays(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
+    from sportframe.operators import late_game as lg
+
+    movement = run_event_movement(spark, base_dir, stride)
+    return lg.play_table(merged_plays(spark, base_dir), movement)
+
+
+def run_checkpoint_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sportframe.operators import late_game as lg
+
+    return lg.checkpoint_snapshot(late_game_plays(spark, base_dir))
+
+
+def run_play_sequences(spark: SparkSession, base_dir: str, steps: int = 40) -> DataFrame:
+    from sportframe.operators import late_game as lg
+
+    plays = late_game_plays(spark, base_dir)
+    return lg.padded_sequences(plays, lg.checkpoint_snapshot(plays), steps)
+
+
+def game_split(snapshot: DataFrame, seed: int = 42) -> DataFrame:
+    from sportframe.operators import splits
+
+    return splits.grouped_split(snapshot, seed=seed, key="game_id")
+
+
+def run_margin_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict the training-mean margin change for every test game."""
+    from sportframe.operators import late_game as lg
+
+    snap = run_checkpoint_snapshot(spark, base_dir)
+    j = snap.join(game_split(snap), "game_id").select(
+        "game_id", "split", F.col("score_diff_change_after_checkpoint").alias("target"))
+    mean = j.where(F.col("split") == "train").agg(F.avg("target")).first()[0]
+    test = j.where(F.col("split") == "test").withColumn("prediction", F.lit(mean).cast("double"))
+    return lg.regression_metrics(test.withColumn("model", F.lit("train_mean")))
+
+
+def run_late_game_forecast(spark: SparkSession, base_dir: str, steps: int = 40) -> DataFrame:
+    """Linear regression on padded, train-scaled sequences against the mean baseline."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+
+    from sportframe.operators import late_game as lg
+
+    plays = late_game_plays(spark, base_dir)
+    snap = lg.checkpoint_snapshot(plays)
+    seqs = lg.padded_sequences(plays, snap, steps).join(game_split(snap), "game_id")
+    flat = seqs.select("game_id", "split", "target", F.flatten("sequence").alias("x"))
+    nf = len(lg.SEQUENCE_FEATURES)
+    # Scaling is fitted after padding (the padded zeros enter the statistics), per feature.
+    long = flat.where(F.col("split") == "train").select(F.posexplode("x").alias("i", "v"))
+    stats = long.groupBy((F.col("i") % nf).alias("f")).agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
+    mean = [0.0] * nf
+    scale = [1.0] * nf
+    for r in stats:
+        mean[r["f"]] = r["m"] or 0.0
+        scale[r["f"]] = r["s"] if r["s"] else 1.0
+    m_arr = F.array(*[F.lit(float(v)) for v in mean])
+    s_arr = F.array(*[F.lit(float(v)) for v in scale])
+    scaled = flat.select("game_id", "split", "target", array_to_vector(F.transform(
+        "x", lambda v, i: (v - F.get(m_arr, i % nf)) / F.get(s_arr, i % nf))).alias("features"))
+    train = scaled.where(F.col("split") == "train")
+    test = scaled.where(F.col("split") == "test")
+    model = LinearRegression(featuresCol="features", labelCol="target", regParam=1.0, elasticNetParam=0.0,
+                             maxIter=50).fit(train)
+    pred = model.transform(test).select("target", "prediction", F.lit("linear_sequence").alias("model"))
+    base_mean = train.agg(F.avg("target")).first()[0]
+    base = test.select("target", F.lit(base_mean).cast("double").alias("prediction"), F.lit("train_mean").alias("model"))
+    return lg.regression_metrics(pred.unionByName(base))

@@ -102,4 +102,8 @@ JOBS = {
     "feature_ablation": dj.run_feature_ablation,
     "score_sequences": dj.run_score_sequences,
     "fitted_state_store": dj.run_fitted_state_store,
+    "checkpoint_snapshot": bj.run_checkpoint_snapshot,
+    "play_sequences": bj.run_play_sequences,
+    "margin_baseline": bj.run_margin_baseline,
+    "late_game_forecast": bj.run_late_game_forecast,
 }
