@@ -10,6 +10,7 @@ from sportframe.plans import feature_jobs as xj
 from sportframe.plans import football_jobs as fj
 from sportframe.plans import match_jobs as mj
 from sportframe.plans import stage_jobs as sj
+from sportframe.plans import streaming_jobs as tj
 
 JOBS = {
     "dense_minute_grid": fj.run_dense_minute_grid,
@@ -106,4 +107,7 @@ JOBS = {
     "play_sequences": bj.run_play_sequences,
     "margin_baseline": bj.run_margin_baseline,
     "late_game_forecast": bj.run_late_game_forecast,
+    "live_minute_counts": tj.run_live_minute_counts,
+    "live_match_score": tj.run_live_match_score,
+    "live_play_scores": tj.run_live_play_scores,
 }
