@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from sportframe.plans import audit_jobs as aj
+from sportframe.plans import audit_recipes as ar
 from sportframe.plans import basketball_jobs as bj
 from sportframe.plans import dataset_jobs as dj
 from sportframe.plans import evaluation_jobs as ej
@@ -110,4 +111,8 @@ JOBS = {
     "live_minute_counts": tj.run_live_minute_counts,
     "live_match_score": tj.run_live_match_score,
     "live_play_scores": tj.run_live_play_scores,
+    "minute_table_checks": ar.run_minute_table_checks,
+    "stage_diff": ar.run_stage_diff,
+    "profile_diff": ar.run_profile_diff,
+    "data_audit": ar.run_data_audit,
 }
