@@ -115,4 +115,7 @@ JOBS = {
     "stage_diff": ar.run_stage_diff,
     "profile_diff": ar.run_profile_diff,
     "data_audit": ar.run_data_audit,
+    "full_match_features": dj.run_full_match_features,
+    "momentum_and_rates": dj.run_momentum_and_rates,
+    "error_analysis": ej.run_error_analysis,
 }

@@ -238,3 +238,22 @@ def run_fitted_state_store(spark: SparkSession, base_dir: str) -> DataFrame:
     p = calibration.apply_platt(test, platt).withColumnRenamed("calibrated", "platt")
     i = calibration.apply_isotonic(test, iso).select("model", "target", KEY, F.col("calibrated").alias("isotonic"))
     return p.join(i, ["model", "target", KEY]).join(th, ["model", "target"], "left")
+
+
+def full_match_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sportframe.operators import full_match
+
+    events = read_table(spark, base_dir, "match_events")
+    return full_match.minute_level(events, models.shot_quality(events))
+
+
+def run_full_match_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 90-minute feature table; its first half (time <= 45) is the model input."""
+    return full_match_table(spark, base_dir)
+
+
+def run_momentum_and_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sportframe.operators import full_match
+
+    t = full_match_table(spark, base_dir)
+    return t.select("match_id", "time", *full_match.MOMENTUM_AND_RATES)

@@ -113,3 +113,59 @@ def run_isotonic_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_overfitting_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.overfitting_report(read_table(spark, base_dir, "fit_history"))
+
+
+def half_time_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per match: half-time goals, pressure difference, 10-match strength and activity."""
+    from sportframe.plans import match_jobs
+
+    events = read_table(spark, base_dir, "match_events")
+    totals = football.first_half_totals(events).select("id_odsp", F.col("pressure_minutes_diff").alias("P"),
+                                                       F.col("home_goals").alias("hg"), F.col("away_goals").alias("ag"))
+    clean = football.clean_events(events)
+    activity = clean.where(F.col("time").between(1, 45)).groupBy("id_odsp").agg(F.count("*").alias("activity"))
+    form = match_jobs.run_attach_team_form(spark, base_dir).select("id_odsp", F.col("goals_for_diff_10").alias("S"))
+    return totals.join(activity, "id_odsp", "left").join(form, "id_odsp", "left").fillna(0, subset=["activity"])
+
+
+def _band(col, m, pos, neg, mid):
+    return F.when(F.col(col) > m, pos).when(F.col(col) < -m, neg).otherwise(mid)
+
+
+def run_error_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test predictions joined to half-time context: metrics in five segment families."""
+    from sportframe.operators.ranks import exact_quantiles
+
+    out = ev.prediction_outcomes(_scores(spark, base_dir)).where(F.col("split") == "test")
+    ctx = half_time_context(spark, base_dir).join(out.select("id_odsp").distinct(), "id_odsp")
+    cuts = ctx.agg(F.percentile(F.abs("P"), 0.5).alias("mp"), F.percentile(F.abs("S"), 0.5).alias("ms")).first()
+    q = {r["q"]: r["value"] for r in exact_quantiles(ctx.withColumn("_g", F.lit(1)), ["_g"], "activity",
+                                                          [1 / 3, 2 / 3], name="q").collect()}
+    lo, hi = q.get(1 / 3), q.get(2 / 3)
+    total = F.col("hg") + F.col("ag")
+    if lo is None or lo == hi:
+        activity = F.lit("medium_event_intensity")
+    else:
+        activity = (F.when(F.col("activity") <= lo, "low_event_intensity")
+                    .when(F.col("activity") <= hi, "medium_event_intensity").otherwise("high_event_intensity"))
+    seg = ctx.select(
+        "id_odsp",
+        F.when(F.col("hg") > F.col("ag"), "home_leading").when(F.col("hg") < F.col("ag"), "away_leading")
+        .otherwise("draw").alias("half_time_lead"),
+        F.when(total == 0, "0-0").when(total == 1, "low_scoring_1_goal").otherwise("goal_already_happened_2plus")
+        .alias("half_time_goals"),
+        _band("P", F.lit(cuts["mp"] or 0.0), "high_home_pressure", "high_away_pressure", "balanced_pressure")
+        .alias("pressure"),
+        F.when(F.col("S").isNull(), "unknown").otherwise(
+            _band("S", F.lit(cuts["ms"] or 0.0), "home_stronger", "away_stronger", "balanced_teams")).alias("strength"),
+        activity.alias("activity"),
+    )
+    parts = []
+    for family in ("half_time_lead", "half_time_goals", "pressure", "strength", "activity"):
+        m = ev.segment_metrics(out, seg.select("id_odsp", F.col(family).alias("segment")), default="unknown")
+        parts.append(m.select("model", "target", F.lit(family).alias("family"), *[c for c in m.columns
+                                                                                  if c not in ("model", "target")]))
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    return res
