@@ -51,6 +51,29 @@ def hash_bucket(value: Column, bits: int = 10) -> Column:
     return F.shiftrightunsigned(value, 64 - bits)
 
 
+# Largest group (distinct values) that one task sorts for a plain running window.
+WINDOW_ROW_LIMIT = 1_000_000
+
+
+def _running_totals_by_window(
+    df: DataFrame, g: list[str], value: str, weights: Sequence[str], descending: bool
+) -> tuple[DataFrame, DataFrame]:
+    """``running_totals`` for groups small enough to sort in one task each: one bucket."""
+    v = F.col(value)
+    w = Window.partitionBy(*g).orderBy(v.desc() if descending else v.asc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    running = df.select(
+        *df.columns, F.lit(0).alias("_bucket"), *[F.sum(c).over(w).alias(f"cum_{c}") for c in weights]
+    )
+    running = running.select("*", *[(F.col(f"cum_{c}") - F.col(c)).alias(f"prev_{c}") for c in weights])
+    bucket_table = df.groupBy(*g).agg(*[F.sum(c).alias(f"hi_{c}") for c in weights]).select(
+        *g, F.lit(0).alias("_bucket"), *[F.lit(0).cast("bigint").alias(f"lo_{c}") for c in weights],
+        *[f"hi_{c}" for c in weights],
+    )
+    return running, bucket_table
+
+
 def running_totals(
     df: DataFrame,
     groups: Sequence[str],
@@ -58,17 +81,22 @@ def running_totals(
     weights: Sequence[str],
     descending: bool = False,
     buckets: int = 256,
+    window_limit: int = WINDOW_ROW_LIMIT,
 ) -> tuple[DataFrame, DataFrame]:
     """Inclusive running sums of ``weights`` over distinct ``value`` in each group.
 
-    ``df`` holds one row per (groups, value) with the weights already summed. Values are
-    cut into about ``buckets`` equal-count ranges per group (approximate quantiles fixed
-    once), each range is summed on its own, and the small per-bucket table supplies the
-    offsets. Returns (running rows, bucket table); running rows carry ``_bucket`` and
+    ``df`` holds one row per (groups, value) with the weights already summed. The largest
+    group is measured first: up to ``window_limit`` rows, each group is one window
+    partition. Above it, values are cut into about ``buckets`` equal-count ranges per
+    group (approximate quantiles fixed once), each range is summed on its own, and the
+    small per-bucket table supplies the offsets. Returns (running rows, bucket table); running rows carry ``_bucket`` and
     ``cum_<w>`` / ``prev_<w>`` (inclusive / exclusive totals); the bucket table carries
     ``_bucket``, ``lo_<w>`` (total before the bucket) and ``hi_<w>`` (total through it).
     """
     g = list(groups)
+    widest = df.groupBy(*g).agg(F.count("*").alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is None or widest <= window_limit:
+        return _running_totals_by_window(df, g, value, weights, descending)
     qs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*g).agg(F.percentile_approx(value, qs, 10 * buckets).alias("_edges"))
     v = F.col(value)
@@ -103,16 +131,38 @@ def running_totals(
     return running, bucket_table
 
 
+# Largest number of distinct values per group for which the built-in exact percentile is
+# used; its buffer holds one entry per distinct value of a group inside one task.
+EXACT_BUFFER_LIMIT = 1_000_000
+
+
 def exact_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float], name: str = "q"
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    qs: Sequence[float],
+    name: str = "q",
+    buffer_limit: int = EXACT_BUFFER_LIMIT,
 ) -> DataFrame:
     """Quantiles per group interpolating linearly between order statistics.
 
-    Returns (groups, q, value) with value null for an empty group. Works from counts per
-    distinct value and bucketed running counts, so no group is sorted in one task.
+    Returns (groups, q, value); groups without a non-null value are absent. The number of
+    distinct values per group is measured first: up to ``buffer_limit`` the built-in
+    ``percentile`` aggregate runs (one map entry per distinct value and group). Above it,
+    the quantiles come from counts per distinct value and bucketed running counts, so no
+    group is sorted or buffered in one task.
     """
     g = list(groups)
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_c"))
+    widest = counts.groupBy(*g).agg(F.count("*").alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is None or widest <= buffer_limit:
+        probs = [float(q) for q in qs]
+        per_group = df.where(F.col(value).isNotNull()).groupBy(*g).agg(
+            F.percentile(F.col(value).cast("double"), probs).alias("_v")
+        )
+        return per_group.select(
+            *g, F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in probs]).alias(name), F.col("_v").alias("value")))
+        )
     running, bucket_table = running_totals(counts, g, value, ["_c"])
     n = counts.groupBy(*g).agg(F.sum("_c").alias("_n"))
     targets = n.select(

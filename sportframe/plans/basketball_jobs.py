@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sportframe.operators import basketball as bb
 from sportframe.operators import tracking as tr
-from sportframe.session import new_folder
+from sportframe.session import cut_lineage, new_folder
 from sportframe.sources import tracking as trk
 from sportframe.sources.tables import read_table
 
@@ -109,9 +109,23 @@ def sampled_geometry(spark: SparkSession, base_dir: str, stride: int = DEFAULT_S
     return trk.geometry(trk.valid_moments(trk.raw_moments(parsed_docs(spark, base_dir), stride)))
 
 
+def event_table(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
+    """Per-event movement, materialised once on shared storage.
+
+    Global ranks and quantile cut-offs read this table several times; cutting the lineage
+    here parses the tracking documents once instead of once per pass. The table has one
+    row per tracked event, a small fraction of the raw moments.
+    """
+    return cut_lineage(tr.event_movement(sampled_geometry(spark, base_dir, stride)))
+
+
+def possession_table(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
+    """Per-possession summary, materialised once for the same reason as ``event_table``."""
+    return cut_lineage(tr.possession_summary(sampled_geometry(spark, base_dir, stride)))
+
+
 def run_event_movement(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
-    moves = tr.event_movement(sampled_geometry(spark, base_dir, stride))
-    return tr.rank_intensity(moves, tr.EVENT_KEY)
+    return tr.rank_intensity(event_table(spark, base_dir, stride), tr.EVENT_KEY)
 
 
 def run_possession_summary(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
@@ -119,7 +133,7 @@ def run_possession_summary(spark: SparkSession, base_dir: str, stride: int = DEF
 
 
 def run_rank_intensity(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
-    pos = tr.possession_summary(sampled_geometry(spark, base_dir, stride))
+    pos = possession_table(spark, base_dir, stride)
     return tr.rank_intensity(pos, tr.EVENT_KEY).select("game_id", "event_pos", "possession_id", "intensity")
 
 
@@ -130,9 +144,10 @@ POSSESSION_NUMERIC = ["period", "possession_duration", "avg_distance", "std_dist
 
 def run_tracking_possessions(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
     """Documents -> sampled frames -> possessions, medians filled, ranked and labelled."""
-    pos = tr.possession_summary(sampled_geometry(spark, base_dir, stride))
+    pos = possession_table(spark, base_dir, stride)
     pos = tr.median_impute(pos, POSSESSION_NUMERIC)
-    pos = tr.rank_intensity(pos, tr.EVENT_KEY)
+    # The ranked table is read twice (cut-off, then labels); read it from storage.
+    pos = cut_lineage(tr.rank_intensity(pos, tr.EVENT_KEY))
     return tr.dangerous_possession(pos)
 
 

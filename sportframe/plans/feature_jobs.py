@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sportframe.operators import minute_table as mt
 from sportframe.plans import match_jobs
+from sportframe.session import cut_lineage
 from sportframe.sources.tables import read_table
 
 KEY = "id_odsp"
@@ -44,7 +45,8 @@ def run_first_half_features(spark: SparkSession, base_dir: str, with_context: bo
 
 def context_flag_table(spark: SparkSession, base_dir: str, feat: DataFrame | None = None) -> DataFrame:
     feat = feat if feat is not None else first_half_feature_table(spark, base_dir)
-    ctx = mt.match_context(feat)
+    # One row per match, read by the cut-off fit and by the flags: write it once.
+    ctx = cut_lineage(mt.match_context(feat), "match_context")
     train = match_jobs.run_temporal_split(spark, base_dir).where(F.col("split") == "train").select(KEY)
     cut = mt.fit_context_cutoffs(ctx, train)
     return mt.context_flags(ctx, cut)

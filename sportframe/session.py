@@ -35,7 +35,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/sportframe/rdd-checkpoints")
 
 
-def cut_lineage(df):
-    """Materialise ``df`` reliably (not a local checkpoint) so long plans restart cheaply."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, purpose: str = "lineage"):
+    """Write ``df`` as a Parquet table below the shared root and read it back.
+
+    Later passes (parameter fits, ranks, cut-offs) read the written table instead of
+    re-running the plan, and a lost executor re-reads files instead of recomputing the
+    lineage. The write is one job, and readers prune the columns they do not use.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
