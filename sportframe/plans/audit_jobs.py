@@ -88,3 +88,64 @@ def run_label_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(late & (F.col("side") == 2), 1)).alias("second_half_away_goals"),
     )
     return quality.label_validation(grid, goals)
+
+
+RAW_TABLES = ["match_info", "match_events", "match_scores", "fit_history", "plays", "shots", "tracking_docs"]
+
+
+def run_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files and total MiB of every raw table, read from file metadata only."""
+    from sportframe.sources.tables import file_inventory
+
+    return file_inventory(spark, base_dir, RAW_TABLES)
+
+
+def run_leakage_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team form uses only strictly earlier matches; counts kept; no null form value."""
+    from sportframe.operators import feature_checks, teams
+    from sportframe.plans import match_jobs
+
+    rows = match_jobs.team_rows_with_second_half(spark, base_dir)
+    return feature_checks.leakage_validation(rows, teams.team_form(rows))
+
+
+ROLLED_FLAGS = ["home_pressure_minute", "away_pressure_minute", "early_first_half", "mid_first_half",
+                "late_first_half", "home_leading", "away_leading", "draw_state", "home_dominating_last_5min",
+                "away_dominating_last_5min", "home_strong_pressure_last_5min", "away_strong_pressure_last_5min"]
+
+
+def run_feature_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls, infinities, binary flags, row counts and causality of the first-half features."""
+    from sportframe.operators import feature_checks, minute_table as mt
+    from sportframe.plans import feature_jobs
+
+    minute = feature_jobs.run_first_half_minute_table(spark, base_dir)
+    feats = feature_jobs.first_half_feature_table(spark, base_dir)
+    rolling = {f"{s}_{b}_last_{n}min": (f"{s}_{b}", n) for b in mt.ROLLING_BASE for n in mt.WIDTHS
+               for s in ("home", "away")}
+    flags = [c for c in ROLLED_FLAGS if c in feats.columns]
+    return feature_checks.feature_validation(minute, feats, mt.feature_columns(feats), flags, rolling)
+
+
+# Flag pairs that code the same shot outcome from two source columns.
+REDUNDANT_PAIRS = [("shot_blocked", "is_blocked"), ("shot_hit_bar", "is_hit_bar")]
+
+
+def run_redundant_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Equal rate, identity and correlation of flag pairs that may code the same thing."""
+    from sportframe.operators import feature_checks
+    from sportframe.plans import feature_jobs
+
+    return feature_checks.redundant_features(feature_jobs.run_event_code_flags(spark, base_dir), REDUNDANT_PAIRS)
+
+
+def run_flag_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Match-level correlation and positive rate of each context flag per next-half target."""
+    from sportframe.operators import feature_checks, minute_table as mt
+    from sportframe.plans import feature_jobs, football_jobs
+
+    flags = feature_jobs.context_flag_table(spark, base_dir)
+    labels = football_jobs.run_next_half_labels(spark, base_dir)
+    per_match = flags.join(labels, "id_odsp")
+    targets = ["home_scores_next_half", "away_scores_next_half"]
+    return feature_checks.flag_correlations(per_match, mt.CONTEXT_FLAGS, targets)

@@ -118,4 +118,10 @@ JOBS = {
     "full_match_features": dj.run_full_match_features,
     "momentum_and_rates": dj.run_momentum_and_rates,
     "error_analysis": ej.run_error_analysis,
+    "file_inventory": aj.run_file_inventory,
+    "leakage_validation": aj.run_leakage_validation,
+    "feature_validation": aj.run_feature_validation,
+    "redundant_features": aj.run_redundant_features,
+    "flag_correlations": aj.run_flag_correlations,
+    "sliding_sequences": dj.run_sliding_sequences,
 }

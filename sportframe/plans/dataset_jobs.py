@@ -257,3 +257,17 @@ def run_momentum_and_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
     t = full_match_table(spark, base_dir)
     return t.select("match_id", "time", *full_match.MOMENTUM_AND_RATES)
+
+
+def run_sliding_sequences(spark: SparkSession, base_dir: str, steps: int = 10, features=None) -> DataFrame:
+    """Every full window of ``steps`` first-half minutes per match from the 90-minute table.
+
+    Each window is labelled with the next-half targets of its match (the labels of its last
+    row). By default the features are the momentum and rate measures of the one-shot flow.
+    """
+    from sportframe.operators import feature_checks, full_match
+
+    t = full_match_table(spark, base_dir).where(F.col("time") <= 45)
+    feats = list(features) if features is not None else full_match.MOMENTUM_AND_RATES
+    return feature_checks.sliding_sequences(t, "match_id", "time", feats,
+                                            ["home_scores_next_half", "away_scores_next_half"], steps)

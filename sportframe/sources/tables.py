@@ -114,6 +114,37 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_inventory(spark: SparkSession, base_dir: str, names: Iterable[str]) -> DataFrame:
+    """Files and total size in MiB (2 decimals) per table, from file metadata only.
+
+    The binary-file scan selects only ``path`` and ``length``, so file contents are never
+    read. A table with no files is listed with zeros.
+    """
+    names = list(names)
+    paths = [table_path(base_dir, n) for n in names]
+    present = [p for p in paths if _exists(spark, p)]
+    tables = spark.createDataFrame([(n,) for n in names], "table string")
+    if not present:
+        files = spark.createDataFrame([], "table string, files bigint, bytes bigint")
+    else:
+        scan = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                .option("pathGlobFilter", "*.parquet").load(present).select("path", "length"))
+        name = F.regexp_extract("path", r"/([^/]+)\.parquet(/|$)", 1)
+        files = scan.groupBy(name.alias("table")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    return tables.join(files, "table", "left").select(
+        "table",
+        F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
+        F.round(F.coalesce("bytes", F.lit(0)) / (1024 * 1024), 2).alias("total_mib"),
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def require_columns(df_or_schema, columns: Iterable[str], what: str) -> None:
     schema = df_or_schema if isinstance(df_or_schema, StructType) else df_or_schema.schema
     present = set(schema.fieldNames())
