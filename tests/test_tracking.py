@@ -4,6 +4,7 @@ import json
 import math
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -114,3 +115,57 @@ def test_unreadable_document_is_reported(spark):
     assert rep["0000000001.json"].readable and rep["0000000001.json"].moments == 1
     assert not rep["0000000002.json"].readable and rep["0000000002.json"].warning
     assert rep["0000000003.json"].game_id == "0000000003" and rep["0000000003.json"].id_from_name
+
+
+def _possessions_python(base, stride=50):
+    frames = {}
+    for gid, pos, eid, i, m, ents in _moments(base, stride=stride):
+        pl = [e for e in ents if not (e[0] == -1 or e[1] == -1)]
+        if not pl:
+            continue
+        balls = [e for e in ents if e[0] == -1 or e[1] == -1]
+        b = balls[-1] if balls else None
+        d = [math.hypot(e[2] - 47, e[3] - 25) for e in pl]
+        hoop = [min(math.hypot(e[2] - 5.25, e[3] - 25), math.hypot(e[2] - 88.75, e[3] - 25)) for e in pl]
+        ball_hoop = None if b is None else min(math.hypot(b[2] - 5.25, b[3] - 25), math.hypot(b[2] - 88.75, b[3] - 25))
+        frames.setdefault((gid, pos), []).append(dict(
+            players=len(pl), mean=sum(d) / len(d), xr=max(e[2] for e in pl) - min(e[2] for e in pl),
+            min_hoop=min(hoop), near=sum(h < 10 for h in hoop), ball_hoop=ball_hoop,
+            low=int(m[3] is not None and m[3] <= 7)))
+    out = {}
+    for k, fs in frames.items():
+        bh = [f["ball_hoop"] for f in fs if f["ball_hoop"] is not None]
+        out[k] = dict(duration=len(fs) - 1, players=sum(f["players"] for f in fs) / len(fs),
+                      avg_distance=sum(f["mean"] for f in fs) / len(fs), spread_x=sum(f["xr"] for f in fs) / len(fs),
+                      ball_hoop=min(bh) if bh else None, min_hoop=min(f["min_hoop"] for f in fs),
+                      near=max(f["near"] for f in fs), low=max(f["low"] for f in fs))
+    return out
+
+
+def test_possession_summary_matches_python(spark, sf_small):
+    want = _possessions_python(sf_small)
+    got = {(r.game_id, r.event_pos): r for r in bj.run_possession_summary(spark, sf_small).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        r = got[k]
+        assert r.possession_duration == w["duration"]
+        assert r.players_count == pytest.approx(w["players"])
+        assert r.avg_distance == pytest.approx(w["avg_distance"])
+        assert r.spread_x == pytest.approx(w["spread_x"])
+        assert (r.ball_hoop_dist is None) == (w["ball_hoop"] is None)
+        if w["ball_hoop"] is not None:
+            assert r.ball_hoop_dist == pytest.approx(w["ball_hoop"])
+        assert r.min_player_hoop_dist == pytest.approx(w["min_hoop"])
+        assert (r.players_near_hoop, r.low_shot_clock) == (w["near"], w["low"])
+
+
+def test_tracking_possessions_rank_and_label_like_pandas(spark, sf_small):
+    got = pd.DataFrame([r.asDict() for r in bj.run_tracking_possessions(spark, sf_small).collect()])
+    cols = ["avg_distance", "std_distance", "spread_x", "spread_y"]
+    assert got[cols].notna().all().all()
+    pct = sum(got[c].rank(method="average") / len(got) for c in cols) / 4
+    assert np.allclose(got["intensity"], pct, atol=1e-9)
+    cut = got["intensity"].quantile(0.9, interpolation="linear")
+    danger = ((got.ball_hoop_dist <= 8) & (got.min_player_hoop_dist <= 6)
+              & ((got.low_shot_clock == 1) | (got.players_near_hoop >= 3) | (got.intensity >= cut))).astype(int)
+    assert (got["possession_is_dangerous"] == danger).all()
