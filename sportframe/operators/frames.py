@@ -31,3 +31,16 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 def union_all(frames) -> DataFrame:
     frames = list(frames)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+# Largest row count of a lookup table that is copied to every task by a broadcast join.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for a broadcast join only when its row count is measured under the limit.
+
+    Above the limit the join stays a shuffle join, where adaptive execution splits skewed
+    keys of the other side; nothing of unproven size is copied to every task.
+    """
+    return F.broadcast(df) if df.count() <= row_limit else df

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportframe.functions.exprs import flag
+from sportframe.operators.frames import bounded_broadcast
 
 KEY = "id_odsp"
 FORM_WIDTHS = (5, 10)
@@ -160,7 +161,9 @@ def apply_team_strength(matches: DataFrame, strength: DataFrame) -> DataFrame:
 
     The global means are two fitted numbers, read back as parameters.
     """
-    teams = strength.where(F.col("team").isNotNull())
+    # One row per team, joined on the club name, a skewed key (one club can play a large
+    # share of all matches): broadcast it when its size is proven small.
+    teams = bounded_broadcast(strength.where(F.col("team").isNotNull()))
     overall = strength.where(F.col("team").isNull()).select("attack", "defence").first()
     g_att = F.lit(overall["attack"] if overall else None).cast("double")
     g_def = F.lit(overall["defence"] if overall else None).cast("double")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportframe.operators import football, matches as mops, splits, teams
+from sportframe.session import cut_lineage
 from sportframe.sources.tables import read_table
 
 KEY = "id_odsp"
@@ -58,7 +59,9 @@ def run_team_strength(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_apply_team_strength(spark: SparkSession, base_dir: str) -> DataFrame:
-    strength = run_team_strength(spark, base_dir)
+    # The fitted table (one row per team) is read for its size, the global means and both
+    # lookups; write it once so the fit over the events runs once.
+    strength = cut_lineage(run_team_strength(spark, base_dir), "team_strength")
     return teams.apply_team_strength(_matches(spark, base_dir), strength)
 
 
