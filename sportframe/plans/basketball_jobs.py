@@ -187,7 +187,8 @@ def run_margin_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict the training-mean margin change for every test game."""
     from sportframe.operators import late_game as lg
 
-    snap = run_checkpoint_snapshot(spark, base_dir)
+    # One row per game, read by the split, the training mean and the test metrics.
+    snap = cut_lineage(run_checkpoint_snapshot(spark, base_dir), "checkpoint_snapshot")
     j = snap.join(game_split(snap), "game_id").select(
         "game_id", "split", F.col("score_diff_change_after_checkpoint").alias("target"))
     mean = j.where(F.col("split") == "train").agg(F.avg("target")).first()[0]
@@ -202,9 +203,11 @@ def run_late_game_forecast(spark: SparkSession, base_dir: str, steps: int = 40)
 
     from sportframe.operators import late_game as lg
 
-    plays = late_game_plays(spark, base_dir)
-    snap = lg.checkpoint_snapshot(plays)
-    seqs = lg.padded_sequences(plays, snap, steps).join(game_split(snap), "game_id")
+    # The play table feeds the snapshot and the sequences, and the sequences feed the
+    # scaling statistics, the fit and both scorings: write each once.
+    plays = cut_lineage(late_game_plays(spark, base_dir), "late_game_plays")
+    snap = cut_lineage(lg.checkpoint_snapshot(plays), "checkpoint_snapshot")
+    seqs = cut_lineage(lg.padded_sequences(plays, snap, steps).join(game_split(snap), "game_id"), "play_sequences")
     flat = seqs.select("game_id", "split", "target", F.flatten("sequence").alias("x"))
     nf = len(lg.SEQUENCE_FEATURES)
     # Scaling is fitted after padding (the padded zeros enter the statistics), per feature.

@@ -141,3 +141,27 @@ def test_isotonic_calibration_matches_pool_adjacent_violators(spark, sf_small):
         ordered = sorted((p, got[(m, t, k)]) for k, p in zip(part.id_odsp, part.prob))
         assert all(a[1] <= b[1] + 1e-12 for a, b in zip(ordered, ordered[1:]))
         assert not any(math.isnan(v) for _, v in ordered)
+
+
+def test_margin_baseline_matches_pandas(spark, sf_small):
+    from sportframe.plans import basketball_jobs as bj
+
+    snap = bj.run_checkpoint_snapshot(spark, sf_small)
+    split = bj.game_split(snap)
+    pdf = snap.join(split, "game_id").select("game_id", "split", "score_diff_change_after_checkpoint").toPandas()
+    got = bj.run_margin_baseline(spark, sf_small).collect()
+    test = pdf[pdf.split == "test"]["score_diff_change_after_checkpoint"].astype("float64")
+    if test.empty:
+        assert got == []
+        return
+    mean = pdf[pdf.split == "train"]["score_diff_change_after_checkpoint"].astype("float64").mean()
+    err = test - mean
+    r = got[0]
+    assert (r.model, r.rows) == ("train_mean", len(test))
+    assert r.mae == pytest.approx(err.abs().mean())
+    assert r.mse == pytest.approx((err ** 2).mean())
+    assert r.rmse == pytest.approx(math.sqrt((err ** 2).mean()))
+    if len(test) < 2:
+        assert r.r2 is None
+    elif test.var(ddof=0) > 0:
+        assert r.r2 == pytest.approx(1 - (err ** 2).mean() / test.var(ddof=0))
