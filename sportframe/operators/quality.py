@@ -498,3 +498,15 @@ def label_validation(minute_labels: DataFrame, goals: DataFrame, key: str = "id_
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def ordered_preview(df: DataFrame, keys, n: int = 20) -> DataFrame:
+    """The first ``n`` rows in a stable order: ``keys``, then every other column, nulls last.
+
+    Ordering on every column makes the rows independent of file order and partitioning.
+    ``orderBy`` followed by ``limit`` plans as a top-k: each task keeps its best ``n``
+    rows and one task merges those, so the table is never fully sorted or shuffled.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in [*keys, *rest]]).limit(n)

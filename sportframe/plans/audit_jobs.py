@@ -149,3 +149,8 @@ def run_flag_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     per_match = flags.join(labels, "id_odsp")
     targets = ["home_scores_next_half", "away_scores_next_half"]
     return feature_checks.flag_correlations(per_match, mt.CONTEXT_FLAGS, targets)
+
+
+def run_ordered_preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """First rows of the event log in match and order sequence, for inspection."""
+    return quality.ordered_preview(_events(spark, base_dir), ["id_odsp", "sort_order"], n)

@@ -124,4 +124,5 @@ JOBS = {
     "redundant_features": aj.run_redundant_features,
     "flag_correlations": aj.run_flag_correlations,
     "sliding_sequences": dj.run_sliding_sequences,
+    "ordered_preview": aj.run_ordered_preview,
 }
