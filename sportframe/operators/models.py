@@ -212,3 +212,44 @@ def forest_importance(train: DataFrame, features: Sequence[str], label: str, tre
     model = rf.fit(data)
     imp = model.featureImportances.toArray()
     return list(zip(features, [float(v) for v in imp]))
+
+
+def regression_feature_report(rows: DataFrame, features: Sequence[str], target: str, trees: int = 120,
+                              depth: int = 8, seed: int = 42) -> DataFrame:
+    """Per feature: regression-forest importance, Pearson r, missing rate and distinct values.
+
+    The missing rate is measured on all rows, before incomplete rows are dropped; the
+    correlation, distinct count and forest use complete rows (every feature and the target
+    present). Every row is used: nothing is sampled. Features are unpivoted so each
+    statistic is one grouped aggregate over (feature, value).
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    from sportframe.functions.exprs import safe_corr
+
+    feats = list(features)
+    pairs = ", ".join(f"'{c}', cast(`{c}` as double)" for c in feats)
+    stack = F.expr(f"stack({len(feats)}, {pairs}) as (feature, value)")
+    missing = rows.select(stack).groupBy("feature").agg(
+        (1.0 - F.count("value") / F.count("*")).alias("missing_rate"))
+    complete = rows.select(*feats, F.col(target).cast("double").alias("_y")).dropna()
+    stats = complete.select("_y", stack).groupBy("feature").agg(
+        safe_corr("value", "_y").alias("correlation"),
+        F.countDistinct("value").alias("distinct_values"),
+        F.count("*").alias("complete_rows"),
+    )
+    n = complete.count()
+    if n >= 2:
+        data = VectorAssembler(inputCols=feats, outputCol="_f").transform(complete)
+        model = RandomForestRegressor(featuresCol="_f", labelCol="_y", numTrees=trees, maxDepth=depth,
+                                      featureSubsetStrategy="all", seed=seed).fit(data)
+        imp = [float(v) for v in model.featureImportances.toArray()]
+    else:
+        imp = [None] * len(feats)
+    importance = rows.sparkSession.createDataFrame(list(zip(feats, imp)), "feature string, importance double")
+    return importance.join(missing, "feature", "left").join(stats, "feature", "left").select(
+        "feature", "importance", "correlation", "missing_rate",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        F.coalesce("complete_rows", F.lit(0)).cast("bigint").alias("complete_rows"),
+    )

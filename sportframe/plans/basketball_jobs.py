@@ -230,3 +230,20 @@ def run_late_game_forecast(spark: SparkSession, base_dir: str, steps: int = 40)
     base_mean = train.agg(F.avg("target")).first()[0]
     base = test.select("target", F.lit(base_mean).cast("double").alias("prediction"), F.lit("train_mean").alias("model"))
     return lg.regression_metrics(pred.unionByName(base))
+
+
+def run_regression_feature_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which play features move with the late-game margin change: forest importance and r.
+
+    Rows are the plays up to and including each game's checkpoint (no play after it), each
+    labelled with its game's margin change after the checkpoint.
+    """
+    from sportframe.operators import late_game as lg
+    from sportframe.operators import models
+
+    plays = cut_lineage(late_game_plays(spark, base_dir), "late_game_plays")
+    snap = lg.checkpoint_snapshot(plays).select(
+        "game_id", F.col("checkpoint_event_id").alias("_cp"), F.col("score_diff_change_after_checkpoint").alias("target"))
+    hist = (F.col("PERIOD") < 4) | ((F.col("PERIOD") == 4) & (F.col("EVENTNUM") <= F.col("_cp")))
+    rows = plays.join(snap, "game_id").where(hist)
+    return models.regression_feature_report(rows, lg.SEQUENCE_FEATURES, "target")

@@ -125,4 +125,5 @@ JOBS = {
     "flag_correlations": aj.run_flag_correlations,
     "sliding_sequences": dj.run_sliding_sequences,
     "ordered_preview": aj.run_ordered_preview,
+    "regression_feature_report": bj.run_regression_feature_report,
 }

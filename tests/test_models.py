@@ -1,7 +1,9 @@
-"""Shot quality on planted signal: goals rank above misses; degenerate inputs score zero."""
+"""Models on planted signal: shot quality ranks goals, the feature report finds the driver feature."""
 
 import random
 
+import pytest
+
 from sportframe.operators import models
 
 COLS = ("id_event string, id_odsp string, event_type int, text string, location int, bodypart int, "
@@ -51,3 +53,24 @@ def test_shot_quality_ranks_planted_goals(spark):
 def test_shot_quality_is_zero_with_one_class(spark):
     df = spark.createDataFrame(_events(lambda loc, outcome: 0.0), COLS)
     assert {r.xg for r in models.shot_quality(df).collect()} == {0.0}
+
+
+def test_regression_feature_report_finds_planted_feature(spark):
+    import pandas as pd
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        f1, f2 = rnd.random(), rnd.random()
+        f3 = None if i % 10 == 0 else rnd.choice([0.0, 1.0])
+        rows.append((i, f1, f2, f3, 5 * f1 + 0.1 * rnd.random()))
+    df = spark.createDataFrame(rows, "id long, f1 double, f2 double, f3 double, y double")
+    got = {r.feature: r for r in models.regression_feature_report(df, ["f1", "f2", "f3"], "y", trees=20).collect()}
+    pdf = pd.DataFrame(rows, columns=["id", "f1", "f2", "f3", "y"])
+    complete = pdf.dropna()
+    assert max(got, key=lambda f: got[f].importance) == "f1"
+    for f in ("f1", "f2", "f3"):
+        assert got[f].missing_rate == pytest.approx(pdf[f].isna().mean())
+        assert got[f].correlation == pytest.approx(complete[f].corr(complete.y))
+        assert got[f].distinct_values == complete[f].nunique()
+        assert got[f].complete_rows == len(complete)
