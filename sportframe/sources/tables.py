@@ -120,17 +120,22 @@ def file_inventory(spark: SparkSession, base_dir: str, names: Iterable[str]) ->
     The binary-file scan selects only ``path`` and ``length``, so file contents are never
     read. A table with no files is listed with zeros.
     """
+    from pyspark.errors import AnalysisException
+
     names = list(names)
-    paths = [table_path(base_dir, n) for n in names]
-    present = [p for p in paths if _exists(spark, p)]
+    scans = []
+    for name in names:
+        try:
+            scan = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                    .option("pathGlobFilter", "*.parquet").load(table_path(base_dir, name)))
+        except AnalysisException:
+            continue
+        scans.append(scan.select(F.lit(name).alias("table"), "length"))
     tables = spark.createDataFrame([(n,) for n in names], "table string")
-    if not present:
-        files = spark.createDataFrame([], "table string, files bigint, bytes bigint")
+    if scans:
+        files = _union_scans(scans).groupBy("table").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
     else:
-        scan = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.parquet").load(present).select("path", "length"))
-        name = F.regexp_extract("path", r"/([^/]+)\.parquet(/|$)", 1)
-        files = scan.groupBy(name.alias("table")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        files = spark.createDataFrame([], "table string, files bigint, bytes bigint")
     return tables.join(files, "table", "left").select(
         "table",
         F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
@@ -139,10 +144,11 @@ def file_inventory(spark: SparkSession, base_dir: str, names: Iterable[str]) ->
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _union_scans(scans: list[DataFrame]) -> DataFrame:
+    out = scans[0]
+    for scan in scans[1:]:
+        out = out.unionByName(scan)
+    return out
 
 
 def require_columns(df_or_schema, columns: Iterable[str], what: str) -> None:
