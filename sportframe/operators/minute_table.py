@@ -124,7 +124,7 @@ def in_match_features(minute: DataFrame) -> DataFrame:
     lvl1 += [flag(sd > 0).alias("home_leading"), flag(sd < 0).alias("away_leading"), flag(sd == 0).alias("draw_state")]
     x = minute.select("*", *lvl1)
 
-    # K4: the event proxy sums the 62 side counts, 2 running scores, 48 rolling sums and
+    # The event proxy sums the 62 side counts, 2 running scores, 48 rolling sums and
     # 2 attack totals present at this point (114 columns), added as a balanced tree.
     proxy_cols = [c for c in minute.columns if c.startswith(("home_", "away_")) and c not in LABELS
                   and not c.endswith("_first_half_so_far")]

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from sportframe.operators.ranks import global_rank, hash_bucket
 
 KEY = "id_odsp"
-REFERENCE_SIZES = (7000, 1000, 1000)
+DEFAULT_SIZES = (7000, 1000, 1000)
 
 
 class TooFewMatchesError(ValueError):
     """Fewer matches than the requested split sizes."""
 
 
-def proportional_sizes(n_matches: int, sizes=REFERENCE_SIZES) -> tuple[int, int, int]:
-    """The reference sizes when there are enough matches, else the same 7:1:1 shares."""
+def proportional_sizes(n_matches: int, sizes=DEFAULT_SIZES) -> tuple[int, int, int]:
+    """The default sizes (7000 train, 1000 validation, 1000 test) when there are enough
+    matches, else the same 7:1:1 shares."""
     total = sum(sizes)
     if n_matches >= total:
         return sizes

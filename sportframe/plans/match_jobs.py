@@ -66,7 +66,7 @@ def run_apply_team_strength(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, base_dir: str, n_matches: int):
-    """Split sizes for the tables below ``base_dir``: the reference 7000/1000/1000 when
+    """Split sizes for the tables below ``base_dir``: the default 7000/1000/1000 when
     there are enough matches, else the same 7:1:1 shares of the matches present."""
     return splits.proportional_sizes(n_matches)
 
