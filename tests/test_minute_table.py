@@ -1,4 +1,4 @@
-"""Coded event flags and the first-half minute table against pandas on the raw rows."""
+"""Coded event flags, the first-half minute table and the 90-minute windows against pandas."""
 
 import os
 
@@ -76,3 +76,27 @@ def test_first_half_minute_table_matches_pandas(spark, sf_tiny, odd_dir, which):
             assert (r.second_half_home_goals, r.second_half_away_goals) == (h2, a2)
             assert (r.home_scores_next_half, r.away_scores_next_half) == (int(h2 > 0), int(a2 > 0))
             assert r.ht == (info.ht[m] if m in info.index else None)
+
+
+def test_full_match_momentum_and_rates_match_pandas(spark, sf_tiny):
+    from sportframe.operators.full_match import MOMENTUM
+    from sportframe.plans import dataset_jobs as dj
+
+    pdf = dj.run_full_match_features(spark, sf_tiny).toPandas().sort_values(["match_id", "time"])
+    assert (pdf.groupby("match_id").size() == 90).all()
+    assert (pdf.groupby("match_id")["time"].apply(lambda t: list(t) == list(range(1, 91)))).all()
+    for _, g in pdf.groupby("match_id"):
+        for c in MOMENTUM:
+            v = g[c].astype("float64").to_numpy()
+            last5 = np.array([v[max(0, i - 4):i + 1].sum() for i in range(len(v))])
+            prev5 = np.array([v[max(0, i - 9):max(0, i - 4)].sum() for i in range(len(v))])
+            assert np.allclose(g[f"{c}_momentum"].astype("float64"), last5 - prev5), c
+        for s in ("home", "away"):
+            cum_att = g[f"{s}_attempt"].astype("float64").cumsum().to_numpy()
+            cum_xg = g[f"{s}_xg"].astype("float64").cumsum().to_numpy()
+            assert np.allclose(g[f"{s}_cum_attempt"], cum_att)
+            assert np.allclose(g[f"{s}_cum_xg"], cum_xg)
+            per_min = np.maximum(g["time"].to_numpy(), 1)
+            assert np.allclose(g[f"{s}_attempts_per_minute"], cum_att / per_min)
+            assert np.allclose(g[f"{s}_xg_per_minute"], cum_xg / per_min)
+        assert np.allclose(g["attempt_rate_diff"], g["home_attempts_per_minute"] - g["away_attempts_per_minute"])
