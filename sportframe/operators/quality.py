@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 
 from sportframe.functions.exprs import flag, goal_from_text
 from sportframe.operators.frames import side_by_side
+from sportframe.operators.ranks import exact_quantiles
 from sportframe.sources.tables import FILE_PATH, ROW_INDEX
 
 NUMERIC = (IntegerType, LongType, ShortType, ByteType, DoubleType, FloatType, DecimalType)
@@ -62,13 +63,8 @@ def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 100
     if num:
         long = _unpivot(df, num, "double")
         v = F.col("value")
-        if approximate:
-            pct = F.percentile_approx(v, ps, accuracy)
-            dist = F.approx_count_distinct(v)
-        else:
-            pct = F.percentile(v, ps)
-            dist = F.count_distinct(v)
-        stats = long.groupBy("column").agg(
+        dist = F.approx_count_distinct(v) if approximate else F.count_distinct(v)
+        aggs = [
             F.count("*").alias("rows"),
             F.count(v).alias("non_null"),
             dist.alias("distinct"),
@@ -76,9 +72,18 @@ def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 100
             F.avg(v).alias("mean"),
             F.stddev_samp(v).alias("std"),
             F.min(v).alias("min"),
-            pct.alias("_p"),
             F.max(v).alias("max"),
-        )
+        ]
+        if approximate:
+            stats = long.groupBy("column").agg(*aggs, F.percentile_approx(v, ps, accuracy).alias("_p"))
+        else:
+            # Exact percentiles measure each column's distinct values first and take the
+            # built-in buffer only when that count is bounded (see exact_quantiles).
+            q = exact_quantiles(long, ["column"], "value", ps)
+            wide = q.groupBy("column").agg(
+                *[F.max(F.when(F.col("q") == p, F.col("value"))).alias(f"_q{i}") for i, p in enumerate(ps)]
+            ).select("column", F.array(*[F.col(f"_q{i}") for i in range(len(ps))]).alias("_p"))
+            stats = long.groupBy("column").agg(*aggs).join(wide, "column", "left")
         parts.append(
             stats.select(
                 "column", "rows", "non_null", "distinct", "zeros",
