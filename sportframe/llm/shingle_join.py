@@ -2,7 +2,8 @@
 
 The join is exact. Two sets can only be similar if few n-grams differ, so when the n-grams
 are dealt to more parts than may differ, some part is the same in both. Equal parts gather
-the sets that may be similar into small groups, and only those sets move. Within a group the
+the sets that may be similar into small groups. Outlines of the sets, counts of n-grams by hash, show
+which of them differ too much, and only the sets that are left move. Within a group the
 sets lie in a prefix tree in one global order; a set walks the tree once, sharing the overlap
 of common prefixes and leaving subtrees whose remaining length cannot reach the threshold.
 """
@@ -23,6 +24,8 @@ from sportframe.session import cut_lineage
 
 TOKEN_BYTES = 6  # of the 8 bytes of an n-gram's hash, enough to tell those of two texts apart
 FILTER_BITS = 22
+CELLS = 128  # of a set's outline
+SLICE_ROWS = 1024
 TREE_SETS = 1024  # sets of one prefix tree
 
 
@@ -62,16 +65,25 @@ def unpack(blob: bytes) -> np.ndarray:
 def _sets(batches: Iterable[pa.RecordBatch], n: int, own: list[str]) -> Iterator[pa.RecordBatch]:
     import hashlib
 
-    for batch in batches:
-        sizes, keys, blobs = [], [], []
+    for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
+        sizes, keys, blobs, outlines = [], [], [], []
         for tokens in shingle_sets([t or "" for t in batch.column("text").to_pylist()], n):
             sizes.append(len(tokens))
             keys.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
             blobs.append(pack(tokens))
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in own), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(blobs, pa.binary())],
-            [*own, "n_shingles", "key", "tokens"],
-        )
+            outlines.append(outline(tokens))
+        ids = [None if k is None else int.from_bytes(k[:8], "little", signed=True) for k in keys]
+        more = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *(pa.array(x, pa.binary()) for x in (keys, blobs, outlines))]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), *more], [*own, "n_shingles", "id", "key", "tokens", "outline"])
+
+
+def outline(tokens: np.ndarray) -> bytes:
+    """Counts of the n-grams by the first bits of their hash, 255 at most.
+
+    The outlines of two sets differ by no more than the sets do.
+    """
+    cells = np.bincount((tokens >> np.uint64(64 - CELLS.bit_length() + 1)).astype(np.int64), minlength=CELLS)
+    return np.minimum(cells, 255).astype(np.uint8).tobytes()
 
 
 def size_levels(threshold: float) -> np.ndarray:
@@ -113,16 +125,13 @@ def part_signatures(tokens: np.ndarray, threshold: float, levels: np.ndarray) ->
 def _signatures(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     levels = size_levels(threshold)
     for batch in batches:
-        found, ids, seen, total = [], [], set(), 0
-        for key, blob in zip(batch.column("key").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
-            if key is None or key in seen:
-                continue
-            seen.add(key)
-            tokens = unpack(blob)
-            found.append(part_signatures(tokens, threshold, levels))
-            ids.append(np.full(len(found[-1]), np.frombuffer(key, np.int64, 1)[0]))
+        found, ids, total = [], [], 0
+        own, at = np.unique(batch.column("id").to_numpy(), return_index=True)
+        for i, blob in zip(own, batch.column("tokens").take(pa.array(at)).to_pylist(), strict=True):
+            found.append(part_signatures(unpack(blob), threshold, levels))
+            ids.append(np.full(len(found[-1]), i))
             total += len(found[-1])
-            if total > 1 << 19:
+            if total > 1 << 18:
                 yield _pairs(np.concatenate(found).view(np.int64), np.concatenate(ids), "signature", "id")
                 found, ids, total = [], [], 0
         if total:
@@ -133,24 +142,75 @@ def _pairs(a: np.ndarray, b: np.ndarray, *names: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], list(names))
 
 
-def _runs_to_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted (signature, id) rows to edges between the first id of a signature and the rest."""
-    last_sign, head = None, None
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted (signature, id) rows, the distinct ones whose signature has several ids."""
+    last, waiting = (None, None), None  # the row before, and it again if it is alone so far
     for batch in batches:
         sign, ids = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+        new = np.ones(len(sign), bool)
+        new[1:] = (sign[1:] != sign[:-1]) | (ids[1:] != ids[:-1])
+        if len(sign):
+            new[0] = (sign[0], ids[0]) != last
+        sign, ids = sign[new], ids[new]
         if not len(sign):
             continue
-        new = np.ones(len(sign), bool)
-        new[1:] = sign[1:] != sign[:-1]
-        new[0] = sign[0] != last_sign
-        heads = ids[np.maximum.accumulate(np.where(new, np.arange(len(sign)), 0))]
-        if not new[0]:
-            heads[: np.argmax(new) if new.any() else len(new)] = head
-        last_sign, head = sign[-1], heads[-1]
-        differ = heads != ids
-        if differ.any():
-            edges = np.unique(np.stack([heads[differ], ids[differ]]), axis=1)
-            yield _pairs(edges[0], edges[1], "a", "b")
+        same = np.concatenate([[sign[0] == last[0]], sign[1:] == sign[:-1]])
+        keep = same | np.append(same[1:], False)
+        if same[0] and waiting:
+            yield _pairs(np.array([waiting[0]]), np.array([waiting[1]]), "signature", "id")
+        last = (sign[-1], ids[-1])
+        waiting = None if keep[-1] else last
+        yield _pairs(sign[keep], ids[keep], "signature", "id")
+
+
+def _close(one: np.ndarray, size: int, outlines: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether sets may be similar to one, by what their outlines differ at least."""
+    differ = np.abs(outlines.astype(np.int16) - one.astype(np.int16)).sum(1)
+    return differ <= (1 - threshold) / (1 + threshold) * (sizes + size) + 1e-6
+
+
+def _links_of(ids: np.ndarray, sizes: np.ndarray, outlines: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
+    """Edges that connect all pairs of one signature that may be similar.
+
+    Those close to the first set are connected through it. The others are held against all
+    that they are not yet connected with, and one edge joins each two parts.
+    """
+    part = np.arange(1, len(ids) + 1)
+    part[_close(outlines[0], sizes[0], outlines, sizes, threshold)] = 0
+    part[0] = 0
+    yield from ((ids[0], i) for i in ids[part == 0][1:])
+    for k in np.flatnonzero(part):
+        other = np.flatnonzero(part != part[k])
+        near = other[_close(outlines[k], sizes[k], outlines[other], sizes[other], threshold)]
+        found, at = np.unique(part[near], return_index=True)
+        yield from ((ids[k], i) for i in ids[near[at]])
+        part[np.isin(part, found)] = part[k]
+
+
+def _edges(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by signature (signature, id, n_shingles, outline) to edges (a, b)."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        sign = table["signature"].to_numpy()
+        if not len(sign):
+            continue
+        cut = int(np.searchsorted(sign, sign[-1]))  # the last signature may go on
+        rest = table.slice(cut)
+        yield from _edges_of(table.slice(0, cut), threshold)
+    if rest is not None:
+        yield from _edges_of(rest, threshold)
+
+
+def _edges_of(table: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    if not len(table):
+        return
+    sign, ids, sizes = (table[c].to_numpy() for c in ("signature", "id", "n_shingles"))
+    outlines = np.frombuffer(b"".join(table["outline"].to_pylist()), np.uint8).reshape(-1, CELLS)
+    bounds = np.append(np.flatnonzero(np.concatenate([[True], sign[1:] != sign[:-1]])), len(sign))
+    edges = {e for a, b in zip(bounds, bounds[1:], strict=False) for e in _links_of(ids[a:b], sizes[a:b], outlines[a:b], threshold)}
+    yield _pairs(np.array([e[0] for e in edges], np.int64), np.array([e[1] for e in edges], np.int64), "a", "b")
 
 
 class PrefixTree:
@@ -262,15 +322,25 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, threshold: int = 90, tree
     """
     spark = docs.sparkSession
     own = ["doc_id", *([carry] if carry else [])]
-    new = {"n_shingles": "bigint", "key": "binary", "tokens": "binary"}
+    new = {"n_shingles": "bigint", "id": "bigint", "key": "binary", "tokens": "binary", "outline": "binary"}
     schema = docs.select(*own, *(F.lit(None).cast(kind).alias(name) for name, kind in new.items())).schema
     sets = cut_lineage(docs.select(*own, "text").mapInArrow(partial(_sets, n=n, own=own), schema), "shingles")
-    edges = (
-        sets.select("key", "tokens")
+    shared = cut_lineage(
+        sets.where("id is not null")
+        .select("id", "tokens")
         .mapInArrow(partial(_signatures, threshold=threshold / 100), "signature bigint, id bigint")
         .repartition("signature")
         .sortWithinPartitions("signature", "id")
-        .mapInArrow(_runs_to_edges, "a bigint, b bigint")
+        .mapInArrow(_shared, "signature bigint, id bigint"),
+        "shingles",
+    )
+    outlines = sets.where("key is not null").select("id", "key", "n_shingles", "outline")
+    edges = (
+        shared.join(outlines.groupBy("id", "key", "n_shingles").agg(F.first("outline").alias("outline")), "id")
+        .select("signature", "id", "n_shingles", "outline")
+        .repartition("signature")
+        .sortWithinPartitions("signature", "id")
+        .mapInArrow(partial(_edges, threshold=threshold / 100), "a bigint, b bigint")
     )
     near = components(edges)
     near = cut_lineage(near.union(near.select("root", "root").distinct()).toDF("id", "group"), "shingles")
@@ -281,13 +351,17 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, threshold: int = 90, tree
     marked = spark.sparkContext.broadcast(marks)
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
         for batch in batches:
-            ids = np.array([np.frombuffer(k, np.int64, 1)[0] if k else 0 for k in batch.column("key").to_pylist()], np.int64)
+            ids, keys = batch.column("id").to_numpy(), batch.column("key").to_pylist()
             keep = marked.value[ids & ((1 << FILTER_BITS) - 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), *batch.columns], ["id", "key", "tokens"]).filter(pa.array(keep))
+            for i in np.flatnonzero(keep):  # copies within the task go once
+                keep[i] = keys[i] not in seen
+                seen.add(keys[i])
+            yield batch.filter(pa.array(keep))
 
-    kept = sets.where("key is not null").select("key", "tokens").mapInArrow(candidates, "id bigint, key binary, tokens binary")
-    members = cut_lineage(kept.join(near, "id").groupBy("key").agg(F.first("group").alias("group"), F.first("tokens").alias("tokens")), "shingles")
+    kept = sets.where("key is not null").select("id", "key", "tokens").mapInArrow(candidates, "id bigint, key binary, tokens binary")
+    members = cut_lineage(kept.join(near, "id").groupBy("id", "key").agg(F.first("group").alias("group"), F.first("tokens").alias("tokens")), "shingles")
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / tree_sets).cast("int").alias("blocks"))
     links = (
         members.join(blocks, "group")
