@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportframe.functions.codebooks import BOX_ZONE_CODES
-from sportframe.functions.exprs import flag, goal_from_text
+from sportframe.functions.exprs import clip, flag, goal_from_text
 from sportframe.operators.timeline import (
     distinct_rows_by_key,
     minute_grid,
@@ -239,8 +239,8 @@ def card_pressure(events: DataFrame) -> DataFrame:
 
 def minutes_since_attempt(events: DataFrame, last: int = 90) -> DataFrame:
     """Minutes since each side's latest attempt and key pass on a 1..90 grid."""
-    ev = clean_events(events).where(F.col("time").isNotNull())
-    minute = F.least(F.greatest(F.col("time"), F.lit(1)), F.lit(last))
+    ev = clean_events(events)
+    minute = clip("time", 1, last)  # a match whose times are all null still has its grid
     measures = {}
     for n, s in SIDES:
         measures[f"{n}_att"] = on_side(s, is_attempt())

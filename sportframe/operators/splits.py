@@ -8,20 +8,15 @@ from pyspark.sql import functions as F
 from sportframe.operators.ranks import global_rank, hash_bucket
 
 KEY = "id_odsp"
-DEFAULT_SIZES = (7000, 1000, 1000)
 
 
 class TooFewMatchesError(ValueError):
     """Fewer matches than the requested split sizes."""
 
 
-def proportional_sizes(n_matches: int, sizes=DEFAULT_SIZES) -> tuple[int, int, int]:
-    """The default sizes (7000 train, 1000 validation, 1000 test) when there are enough
-    matches, else the same 7:1:1 shares."""
-    total = sum(sizes)
-    if n_matches >= total:
-        return sizes
-    return tuple(n_matches * s // total for s in sizes)
+def shared_sizes(n_matches: int, shares=(7, 1, 1)) -> tuple[int, int, int]:
+    """Split sizes as shares of the matches, the same at every size."""
+    return tuple(n_matches * s // sum(shares) for s in shares)
 
 
 def temporal_split(

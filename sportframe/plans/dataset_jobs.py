@@ -27,7 +27,7 @@ def feature_stage(spark: SparkSession, base_dir: str, with_context: bool = False
     recomputing the event aggregation for every consumer.
     """
     feat = feature_jobs.run_first_half_features(spark, base_dir, with_context=with_context)
-    split = match_jobs.run_temporal_split(spark, base_dir).select(KEY, "split")
+    split = match_jobs.model_split(spark, base_dir).select(KEY, "split")
     out = new_folder(spark, "first_half_features")
     feat.join(split, KEY, "left").withColumn("split", F.coalesce("split", F.lit("none"))) \
         .write.mode("errorifexists").parquet(out)

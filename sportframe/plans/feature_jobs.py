@@ -47,7 +47,7 @@ def context_flag_table(spark: SparkSession, base_dir: str, feat: DataFrame | Non
     feat = feat if feat is not None else first_half_feature_table(spark, base_dir)
     # One row per match, read by the cut-off fit and by the flags: write it once.
     ctx = cut_lineage(mt.match_context(feat), "match_context")
-    train = match_jobs.run_temporal_split(spark, base_dir).where(F.col("split") == "train").select(KEY)
+    train = match_jobs.model_split(spark, base_dir).where(F.col("split") == "train").select(KEY)
     cut = mt.fit_context_cutoffs(ctx, train)
     return mt.context_flags(ctx, cut)
 

@@ -65,17 +65,16 @@ def run_apply_team_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     return teams.apply_team_strength(_matches(spark, base_dir), strength)
 
 
-def split_sizes(spark: SparkSession, base_dir: str, n_matches: int):
-    """Split sizes for the tables below ``base_dir``: the default 7000/1000/1000 when
-    there are enough matches, else the same 7:1:1 shares of the matches present."""
-    return splits.proportional_sizes(n_matches)
+def run_temporal_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """7000 train, 1000 validation and 1000 test matches; raises when there are fewer."""
+    return splits.temporal_split(splits.matches_with_events(_matches(spark, base_dir), _events(spark, base_dir)))
 
 
-def run_temporal_split(spark: SparkSession, base_dir: str, sizes=None) -> DataFrame:
+def model_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chronological split for model jobs: seven ninths train, then a ninth each."""
     eligible = splits.matches_with_events(_matches(spark, base_dir), _events(spark, base_dir))
     n = eligible.count()
-    n_train, n_val, n_test = sizes or split_sizes(spark, base_dir, n)
-    return splits.temporal_split(eligible, n_train, n_val, n_test, total=n)
+    return splits.temporal_split(eligible, *splits.shared_sizes(n), total=n)
 
 
 def run_grouped_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:

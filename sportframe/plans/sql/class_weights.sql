@@ -1,6 +1,6 @@
 with m as (select id_odsp, date from match_info where id_odsp in (select id_odsp from match_events)),
 n as (select count(*) as n from m),
-sz as (select case when n >= 9000 then 7000 else n * 7 // 9 end as tr from n),
+sz as (select 7000 as tr from n),
 r as (select id_odsp, row_number() over (order by date nulls last, id_odsp) as rk from m),
 train as (select id_odsp from r, sz where rk <= tr),
 ev as (select distinct * from match_events where id_odsp in (select id_odsp from train)),

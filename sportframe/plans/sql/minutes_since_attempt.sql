@@ -1,5 +1,5 @@
 with ev as (select distinct * from match_events where id_odsp is not null),
-grid as (select id_odsp, unnest(range(1, 91)) as minute from (select distinct id_odsp from ev where time is not null)),
+grid as (select id_odsp, unnest(range(1, 91)) as minute from (select distinct id_odsp from ev)),
 e as (select id_odsp, least(greatest(time, 1), 90) as minute, side, event_type, event_type2 from ev where time is not null),
 r as (
   select g.id_odsp, g.minute,

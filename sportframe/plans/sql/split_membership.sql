@@ -1,8 +1,8 @@
 with m as (select id_odsp, date from match_info where id_odsp in (select id_odsp from match_events)),
 n as (select count(*) as n from m),
-sz as (select case when n >= 9000 then 7000 else n * 7 // 9 end as tr,
-              case when n >= 9000 then 1000 else n // 9 end as va,
-              case when n >= 9000 then 1000 else n // 9 end as te, n from n),
+sz as (select 7000 as tr,
+              1000 as va,
+              1000 as te, n from n),
 r as (select id_odsp, row_number() over (order by date nulls last, id_odsp) as rk from m),
 s as (select id_odsp, case when rk <= tr then 'train' when rk <= tr + va then 'validation' when rk > n - te then 'test' else 'unused' end as split from r, sz),
 e as (select id_odsp, count(*) as rows from match_events group by id_odsp),

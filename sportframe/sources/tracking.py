@@ -12,17 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DOC_SCHEMA = (
-    "gameid string, home struct<teamid:bigint>, visitor struct<teamid:bigint>, "
-    "events array<struct<eventId:string, moments:array<array<string>>>>, _corrupt string"
+STRUCT = (
+    "gameid:string, home:struct<teamid:bigint>, visitor:struct<teamid:bigint>, "
+    "events:array<struct<eventId:string, moments:array<array<string>>>>"
 )
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """(file_name, readable, game_id, id_from_name, doc) for every tracking document."""
-    doc = F.from_json("body", DOC_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    x = docs.select("file_name", F.rtrim("body").endswith("}").alias("_closed"), doc.alias("doc"))
-    readable = F.col("doc").isNotNull() & F.col("doc._corrupt").isNull() & F.col("_closed")
+    # As the only element of an array, a body with anything after its object does not parse.
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{STRUCT}>>")
+    # Filters on the result are not pushed below the generator, which keeps the parse single.
+    once = docs.select("file_name", F.explode_outer(F.array(parsed)).alias("docs"))
+    x = once.select("file_name", F.when(F.size("docs") == 1, F.get("docs", F.lit(0))).alias("doc"))
+    readable = F.col("doc").isNotNull()
     from_name = F.col("doc.gameid").isNull()
     stem = F.regexp_replace("file_name", r"\.json$", "")
     return x.select(
@@ -30,13 +33,13 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         readable.alias("readable"),
         F.when(readable, F.coalesce(F.col("doc.gameid"), stem)).alias("game_id"),
         F.when(readable, from_name).alias("id_from_name"),
-        F.when(readable, F.col("doc")).alias("doc"),
+        "doc",
     )
 
 
 def file_report(parsed: DataFrame) -> DataFrame:
     ev = F.col("doc.events")
-    moments = F.aggregate(F.transform(ev, lambda e: F.size(e["moments"]).cast("bigint")), F.lit(0).cast("bigint"),
+    moments = F.aggregate(F.transform(ev, lambda e: F.greatest(F.coalesce(F.size(e["moments"]), F.lit(0)), F.lit(0)).cast("bigint")), F.lit(0).cast("bigint"),
                           lambda a, b: a + b)
     return parsed.select(
         "file_name",
@@ -52,7 +55,7 @@ def file_report(parsed: DataFrame) -> DataFrame:
 def inventory(parsed: DataFrame) -> DataFrame:
     """Per readable document: event and moment counts, team ids and the first event."""
     ev = F.coalesce(F.col("doc.events"), F.array())
-    counts = F.transform(ev, lambda e: F.coalesce(F.size(e["moments"]), F.lit(0)).cast("bigint"))
+    counts = F.transform(ev, lambda e: F.greatest(F.coalesce(F.size(e["moments"]), F.lit(0)), F.lit(0)).cast("bigint"))
     has = F.size(ev) > 0
     return parsed.where("readable").select(
         "game_id",

@@ -6,7 +6,8 @@ from sportframe.plans import oracles
 from sportframe.plans.catalog import JOBS
 from tests.helpers import assert_same_rows, duck
 
-NAMES = sorted(n for n in oracles.available() if n in JOBS)
+FIXED_SPLIT = {"temporal_split", "split_membership", "class_weights"}  # need more matches: see test_splits.py
+NAMES = sorted(n for n in oracles.available() if n in JOBS and n not in FIXED_SPLIT)
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -107,6 +107,10 @@ def test_unreadable_document_is_reported(spark):
         ("0000000001.json", '{"gameid":"0000000001","events":[{"eventId":"1","moments":[[1,0,700.0,null,null,[[-1,-1,5,25,1],[1,2,6,25,0]]]]}]}'),
         ("0000000002.json", '{"gameid":"0000000002","events":[{"eventId":"1","moments":[[1,0'),
         ("0000000003.json", '{"events":[]}'),
+        ("0000000004.json", '{"events":[{"eventId":"1"},{"eventId":"1","moments":[[1,0,700.0,null,null,[]]]}]}\n'),
+        ("0000000005.json", '{"gameid":"1"}{"gameid":"2"}'),
+        ("0000000006.json", '{"gameid":"1"},{"gameid":"2"}'),
+        ("0000000007.json", None),
     ]
     docs = spark.createDataFrame(rows, "file_name string, body string")
     from sportframe.sources import tracking as trk
@@ -115,6 +119,15 @@ def test_unreadable_document_is_reported(spark):
     assert rep["0000000001.json"].readable and rep["0000000001.json"].moments == 1
     assert not rep["0000000002.json"].readable and rep["0000000002.json"].warning
     assert rep["0000000003.json"].game_id == "0000000003" and rep["0000000003.json"].id_from_name
+    assert (rep["0000000004.json"].readable, rep["0000000004.json"].events, rep["0000000004.json"].moments) == (True, 2, 1)
+    assert not any(rep[f"000000000{i}.json"].readable for i in (5, 6, 7))
+
+
+def test_documents_are_parsed_once(spark, sf_tiny):
+    from sportframe.plans import basketball_jobs
+
+    plan = basketball_jobs.run_tracking_frames(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(StructType(StructField(gameid") + plan.count("from_json(StructField(gameid") <= 1
 
 
 def _possessions_python(base, stride=50):
