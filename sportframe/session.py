@@ -45,4 +45,13 @@ def cut_lineage(df, purpose: str = "lineage"):
     spark = df.sparkSession
     path = new_folder(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table.written_to = path
+    return table
+
+
+def drop_written(df) -> None:
+    """Remove a table that ``cut_lineage`` wrote in this run, once nothing will read it again."""
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(df.written_to)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
