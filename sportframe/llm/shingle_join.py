@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sportframe.llm.components import components
 from sportframe.llm.textcodes import SPACED, byte_words, groups_of, mix, runs
-from sportframe.session import cut_lineage
+from sportframe.session import cut_lineage, drop_written
 
 TOKEN_BYTES = 6  # of the 8 bytes of an n-gram's hash, enough to tell those of two texts apart
 FILTER_BITS = 22
@@ -372,8 +372,10 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, threshold: int = 90, tree
         .groupBy("group", "low", "high")
         .applyInArrow(lambda key, table: _tree_links(key, table, threshold=threshold), "a binary, b binary")
     )
+    rows = cut_lineage(sets.select(*own, "n_shingles", "key"), "shingles")
+    drop_written(sets)  # by far the largest table, and all that follows reads the others
     root = components(links)
-    keyed = sets.select(*own, "n_shingles", "key").join(root.withColumnRenamed("node", "key"), "key", "left")
+    keyed = rows.join(root.withColumnRenamed("node", "key"), "key", "left")
     keyed = keyed.select(*own, "n_shingles", F.coalesce("root", "key").alias("class"))
     first = keyed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     return keyed.join(first, "class", "left").select(
