@@ -57,7 +57,11 @@ def listed(spans: Column) -> Column:
 
 
 def with_found(rows: DataFrame, found: DataFrame, key: str, into: str) -> DataFrame:
-    """Add to the spans in ``into`` those that ``found`` (key, span) has for the row's ``key``."""
+    """Add to the spans in ``into`` those that ``found`` (key, span) has for the row's ``key``.
+
+    Rows without a key stay where they are: a join would send all of them to one task.
+    """
     more = found.groupBy(F.col("key").alias("_found_key")).agg(F.collect_set("span").alias("_more"))
-    joined = rows.join(more, F.col(key) == F.col("_found_key"), "left")
-    return joined.withColumn(into, F.array_union(into, F.coalesce("_more", F.expr(f"cast(array() as array<{SPAN}>)")))).drop("_found_key", "_more")
+    joined = rows.where(F.col(key).isNotNull()).join(more, F.col(key) == F.col("_found_key"), "left")
+    joined = joined.withColumn(into, F.array_union(into, F.coalesce("_more", F.expr(f"cast(array() as array<{SPAN}>)"))))
+    return rows.where(F.col(key).isNull()).unionByName(joined.drop("_found_key", "_more"))
