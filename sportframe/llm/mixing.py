@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sportframe.operators.frames import bounded_broadcast
 from sportframe.session import cut_lineage
 
 RANGE_ROWS = 20_000  # rows of a range, on average, if one source holds everything
@@ -64,13 +65,15 @@ def mix_sources(
     new = ["size", "source_size", "target", "taken"]
     keep = [c for c in keep or docs.columns if c not in new]
     chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rows = cut_lineage(docs.withColumn("size", word_count("text")).select(*keep, *sorted({"doc_id", "source"} - set(keep)), "size"), "mix")
+    rows = docs.withColumn("size", word_count("text")).select(*keep, *sorted({"doc_id", "source"} - set(keep)), "size")
     rate = F.lit(1.0)
     if quality is not None:
-        rows = rows.join(quality.select(F.col("doc_id").alias("_id"), F.col("worth").alias("_worth")), F.col("doc_id") == F.col("_id"), "left")
+        # Copied to the tasks if its measured size allows, so that the texts need no shuffle.
+        worth = bounded_broadcast(cut_lineage(quality.select(F.col("doc_id").alias("_id"), F.col("worth").alias("_worth")), "mix"))
+        rows = rows.join(worth, F.col("doc_id") == F.col("_id"), "left")
         rate = F.coalesce(F.when(F.col("_worth") > 0, F.col("_worth")), F.lit(1.0))
     # 1 - exp(-key) for an exponential key of this rate has the order of the keys.
-    rows = rows.withColumn("_draw", 1 - F.pow(chance, 1 / rate))
+    rows = cut_lineage(rows.withColumn("_draw", 1 - F.pow(chance, 1 / rate)).drop("_id", "_worth"), "mix")
     ranges = rows.count() // RANGE_ROWS + 64
     rows = rows.withColumn("range", F.floor(F.col("_draw") * ranges))
     sums = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
