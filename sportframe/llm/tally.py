@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sportframe.session import cut_lineage
 
-MERGE_AT = 1 << 21
+MERGE_AT = 1 << 20
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

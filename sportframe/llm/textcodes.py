@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-RUN_CODES = 1 << 20  # texts are taken together up to this many codes; a longer text is alone
+RUN_CODES = 1 << 18  # texts are taken together up to this many codes; a longer text is alone
 
 
 @functools.lru_cache(maxsize=4)
