@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sportframe.session import cut_lineage
 
-MERGE_AT = 1 << 20
+MERGE_AT = 1 << 19
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -24,6 +24,10 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[new], np.add.reduceat(counts, new)
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return summed(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
+
+
 def frequent(
     docs: DataFrame, count: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]], share: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -36,16 +40,15 @@ def frequent(
     """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        total = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        parts, waiting = [], 0
         for batch in batches:
-            for k, n in count(batch):
-                keys.append(k)
-                counts.append(n)
-                waiting += len(k)
-                if waiting > MERGE_AT:
-                    k, n = summed(np.concatenate(keys), np.concatenate(counts))
-                    keys, counts, waiting = [k], [n], 0
-        k, n = summed(np.concatenate(keys), np.concatenate(counts))
+            for pair in count(batch):
+                parts.append(summed(*pair))
+                waiting += len(parts[-1][0])
+                if waiting > max(MERGE_AT, len(total[0])):  # so that the sorted total is seldom sorted again
+                    total, parts, waiting = _merged([total, *parts]), [], 0
+        k, n = _merged([total, *parts])
         keep = n >= share / 2 * n.sum()
         yield pa.RecordBatch.from_arrays([pa.array(k[keep].view(np.int64)), pa.array(n[keep])], ["key", "n"])
 
