@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = "id_odsp"
+LOG = logging.getLogger(__name__)
 
 
 class DuplicateKeyError(ValueError):
@@ -33,14 +36,27 @@ def final_score(home="fthg", away="ftag"):
 def enrich_events(events: DataFrame, matches: DataFrame, check: bool = True) -> DataFrame:
     """Many-to-one left join of every event row to its match, with a final-score string.
 
-    With ``check`` the match table's key is verified unique first, which guarantees the
-    join keeps the event row count.
+    With ``check`` the match table's key must be unique and the join must keep the event
+    row count; how many rows found their match is logged.
     """
     if check:
         assert_unique_key(matches)
     m = matches.select(KEY, "date", "league", "season", "ht", "at", "fthg", "ftag",
                        final_score().alias("final_score"), F.lit(True).alias("_matched"))
-    return events.join(m, KEY, "left")
+    joined = events.join(m, KEY, "left")
+    if check:
+        report_join(events, joined)
+    return joined
+
+
+def report_join(events: DataFrame, joined: DataFrame) -> tuple[int, int]:
+    """Log and return (rows, rows with a match) of ``joined``; fail if there are not as many as events."""
+    before = events.count()
+    rows, matched = joined.agg(F.count("*"), F.count("_matched")).first()
+    if rows != before:
+        raise RowCountChangedError(f"{before} event rows became {rows} when joined to their matches")
+    LOG.info("%d of %d event rows have a match (%.1f %%)", matched, rows, 100 * matched / max(rows, 1))
+    return rows, matched
 
 
 def match_summary(matches: DataFrame, events: DataFrame) -> DataFrame:

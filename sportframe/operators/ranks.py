@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sportframe.session import cut_lineage
+
 
 def global_rank(
     df: DataFrame,
@@ -98,7 +100,8 @@ def running_totals(
     if widest is None or widest <= window_limit:
         return _running_totals_by_window(df, g, value, weights, descending)
     qs = [i / buckets for i in range(1, buckets)]
-    edges = df.groupBy(*g).agg(F.percentile_approx(value, qs, 10 * buckets).alias("_edges"))
+    # Written once: rows and offsets must see the same edges, and approximate ones can differ between runs.
+    edges = cut_lineage(df.groupBy(*g).agg(F.percentile_approx(value, qs, 10 * buckets).alias("_edges")), "edges")
     v = F.col(value)
     if descending:
         bucket = F.size(F.filter("_edges", lambda e: e > v))

@@ -132,22 +132,30 @@ def _band(col, m, pos, neg, mid):
     return F.when(F.col(col) > m, pos).when(F.col(col) < -m, neg).otherwise(mid)
 
 
+def intensity_band(activity, edges):
+    """Third of the matches by activity; all are medium where two of the four edges coincide."""
+    if None in edges or len(set(edges)) < len(edges):
+        return F.lit("medium_event_intensity")
+    return (F.when(activity <= edges[1], "low_event_intensity")
+            .when(activity <= edges[2], "medium_event_intensity").otherwise("high_event_intensity"))
+
+
 def run_error_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test predictions joined to half-time context: metrics in five segment families."""
+    """Test predictions joined to half-time context: metrics in five segment families, then the worst cases.
+
+    Worst cases are the surest false positives and negatives of each model and target: rows of
+    the family ``worst_cases`` with the kind of error as segment, and their match, probability and rank.
+    """
     from sportframe.operators.ranks import exact_quantiles
 
     out = ev.prediction_outcomes(_scores(spark, base_dir)).where(F.col("split") == "test")
     ctx = half_time_context(spark, base_dir).join(out.select("id_odsp").distinct(), "id_odsp")
-    cuts = ctx.agg(F.percentile(F.abs("P"), 0.5).alias("mp"), F.percentile(F.abs("S"), 0.5).alias("ms")).first()
+    cuts = ctx.agg(F.percentile(F.abs("P"), 0.5).alias("mp"), F.percentile(F.abs("S"), 0.5).alias("ms"),
+                   F.min("activity").alias("least"), F.max("activity").alias("most")).first()
     q = {r["q"]: r["value"] for r in exact_quantiles(ctx.withColumn("_g", F.lit(1)), ["_g"], "activity",
                                                           [1 / 3, 2 / 3], name="q").collect()}
-    lo, hi = q.get(1 / 3), q.get(2 / 3)
+    activity = intensity_band(F.col("activity"), (cuts["least"], q.get(1 / 3), q.get(2 / 3), cuts["most"]))
     total = F.col("hg") + F.col("ag")
-    if lo is None or lo == hi:
-        activity = F.lit("medium_event_intensity")
-    else:
-        activity = (F.when(F.col("activity") <= lo, "low_event_intensity")
-                    .when(F.col("activity") <= hi, "medium_event_intensity").otherwise("high_event_intensity"))
     seg = ctx.select(
         "id_odsp",
         F.when(F.col("hg") > F.col("ag"), "home_leading").when(F.col("hg") < F.col("ag"), "away_leading")
@@ -168,4 +176,5 @@ def run_error_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     res = parts[0]
     for p in parts[1:]:
         res = res.unionByName(p)
-    return res
+    worst = ev.top_errors(out).withColumnRenamed("outcome", "segment").withColumn("family", F.lit("worst_cases"))
+    return res.unionByName(worst, allowMissingColumns=True)
