@@ -28,10 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: that with the smallest doc_id."""
+    """Keep one document of each group of near-duplicates: that with the smallest doc_id.
+
+    Texts are near-duplicates from a Jaccard similarity of 0.8 of their five-word sequences.
+    """
     keyed = docs.withColumns({"_a": F.xxhash64(*docs.columns), "_b": F.hash(*docs.columns)})
     # The two hashes tell rows apart whose ids are null or repeat.
-    groups = near_duplicate_groups(keyed.select(F.struct("_a", "_b").alias("row"), "doc_id", "text"), carry="row")
+    groups = near_duplicate_groups(keyed.select(F.struct("_a", "_b").alias("row"), "doc_id", "text"), n=5, threshold=80, carry="row")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
     first = groups.where("class is not null").groupBy("class").agg(F.min_by("row", order).alias("row")).select("row._a", "row._b")
     kept = first.union(groups.where("class is null").select("row._a", "row._b"))

@@ -30,3 +30,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert all(last[d].text == t for d, t, *_ in clean)
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in mix} <= set(last) and sum(r.taken for r in mix) > 1000
+
+
+def test_near_copies_with_two_changed_words_go(spark):
+    words = [f"word{i}" for i in range(100)]  # texts made up for the test
+    near = [*words[:30], "changed", *words[31:60], "changed", *words[61:]]  # 86 of 106 five-word sequences are shared
+    far = [{20: "a", 40: "b", 60: "c"}.get(i, w) for i, w in enumerate(words)]  # 81 of 111
+    rows = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
