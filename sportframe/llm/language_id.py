@@ -18,7 +18,7 @@ from sportframe.llm.tally import frequent, lookup
 from sportframe.llm.textcodes import Words, char_words, mix, runs
 
 NGRAMS = (4, 3, 2, 1)
-SHARE = 1e-6  # of all counted words and n-grams that one must reach to be part of the model
+SHARE = 1e-6  # of a language's counted words and n-grams; n-grams stand in for rarer words
 EVIDENCE = 30  # words whose evidence a long text's score may rest on
 
 
@@ -57,12 +57,12 @@ def train_language_model(docs: DataFrame, share: float = SHARE) -> LanguageModel
                 grams, owner = _gram_keys(words, at, size)
                 yield (grams << bits) | lang[first + words.row[at[owner]]], n[owner]
 
-    keys, n = frequent(docs, count, share)
+    keys, n = frequent(docs, count, share, int(bits))
     known, row = np.unique(keys >> bits, return_inverse=True)
     counts = np.zeros((len(known), max(1, len(languages))), np.float64)
     counts[row, (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)] = n
     total = counts.sum(0)
-    smooth = np.maximum(total, 1) * share / 2  # what an entry below the share could have at most
+    smooth = np.maximum(total, 1) * share / 2  # for entries below the language's share
     return LanguageModel(languages, known, np.log((counts + smooth) / np.maximum(total, 1)).astype(np.float32))
 
 

@@ -73,6 +73,18 @@ def test_language_of_unseen_rows_and_words(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_language_keeps_its_words(spark):
+    rng = random.Random(6)  # both languages are made of the same syllables, so only whole words tell them apart
+    made = sorted({"".join(rng.choices(["ka", "lo", "mi", "ne", "tu", "ra"], k=3)) for _ in range(120)})
+    rng.shuffle(made)
+    common, rare = made[:40], made[40:80]
+    rows = [(" ".join(words(rng, common, 1000)), "aa") for _ in range(500)] + [(" ".join(rare[i % 2 :: 2]), "bb") for i in range(5)]  # 0.02% of the words
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    fresh = [(i, " ".join(words(rng, [common, rare][i % 2], 8))) for i in range(100)]
+    got = identify_languages(spark.createDataFrame(fresh, "doc_id long, text string"), model).collect()
+    assert np.mean([r.lang_pred == ["aa", "bb"][r.doc_id % 2] for r in got]) == 1
+
+
 def test_quality_of_unseen_rows(spark):
     def rows(seed, n):
         rng = random.Random(seed)
