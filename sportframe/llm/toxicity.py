@@ -12,6 +12,7 @@ import functools
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,19 @@ DISGUISES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e",
 }
 SUSPECT = re.compile(
-    r"[0-9@$!|+(€](?=[^\W\d_])"  # a sign right before a letter
-    r"|([^\W\d_])\1\1"  # a letter three times
-    r"|(?<!\w)\w[ ._*-](?=\w[ ._*-]\w[ ._*-]\w(?!\w))"  # single letters with gaps
+    r"[0-9@$!|+(€](?=[^\W\d_])|[^\W\d_](?=[0-9@$!|+(€])"  # a sign next to a letter
+    r"|([^\W\d_])\1"  # a letter twice
+    r"|(?<!\w)\w[ ._*-](?=\w[ ._*-]\w(?!\w))"  # single letters with gaps
 )
 SPACED_OUT = re.compile(r"\w(?:[ ._*-]\w)+(?!\w)")
 STRETCH = re.compile(r"[\w@$!|+(€]+")
 SYMBOLS = 64
 PREFIXES = (4, 5, 6)
+#: Costs of readings, as negative log chances next to those of the character model.
+SIGN, NO_SIGN, PUNCTUATION = 1.0, 8.0, 1.0  # a sign is a letter, is none, is none at the end of a word
+DOUBLED, REPEATED = 6.0, 1.0  # a letter too many in a pair, in a longer run
+PARTED = 2.0  # a gap between single letters parts two words
+KNOWN = 1 << 17  # decoded stretches that are remembered
 
 
 @functools.cache
@@ -67,22 +73,30 @@ def char_words_codes(texts: list[str]) -> np.ndarray:
 
 
 def decode(stretch: str, model: np.ndarray) -> str:
-    """Most likely letters behind ``stretch``; gaps between single letters go."""
+    """Most likely letters behind ``stretch``; a gap between single letters goes or parts two words."""
     table, best, last = symbols(), {(0, 0): (0.0, "")}, ""
-    gaps = SPACED_OUT.fullmatch(stretch)
-    for sign in stretch:
-        if sign.isalpha():
-            choices = [(sign, 0.0)]
-        elif gaps and sign in " ._*-":
-            continue
+    gaps = " ._*-" if SPACED_OUT.fullmatch(stretch) else ""
+    run = iter([n for _, same in groupby(x for x in stretch if x not in gaps) for n in [len(list(same))] for _ in range(n)])
+    end = max((i for i, x in enumerate(stretch) if x.isalpha()), default=-1)
+    for i, sign in enumerate(stretch):
+        if sign in gaps:
+            choices = [("", 0.0), (" ", PARTED)]
         else:
-            choices = [(x, 1.0) for x in DISGUISES.get(sign, "")] + [(" ", 6.0)]
-        if sign == last:
-            choices.append(("", 1.0))
-        last, after = sign, {}
+            size, own = next(run), 0.0 if sign.isalpha() else SIGN
+            if sign.isalpha():
+                choices = [(sign, 0.0)]
+            else:
+                mark = i > end and (size > 2 or sign in "!|(")
+                choices = [(x, SIGN) for x in DISGUISES.get(sign, "")] + [(" ", PUNCTUATION if mark else NO_SIGN)]
+            if sign == last:
+                choices.append(("", own + DOUBLED if size == 2 else REPEATED))
+            last = sign
+        after = {}
         for (a, b), (chance, text) in best.items():
             for letter, cost in choices:
-                if letter:
+                if letter == " " and text[-1:] == " ":
+                    state, value, letter = (a, b), chance, ""  # the word has ended already
+                elif letter:
                     s = int(table[ord(letter)])
                     state, value = (b, s), chance - cost + float(model[a, b, s])
                 else:
@@ -90,12 +104,13 @@ def decode(stretch: str, model: np.ndarray) -> str:
                 if state not in after or value > after[state][0]:
                     after[state] = (value, text + letter)
         best = after
-    return max((chance + float(model[a, b, 0]), text) for (a, b), (chance, text) in best.items())[1]
+    return max((chance + (0.0 if text[-1:] == " " else float(model[a, b, 0])), text) for (a, b), (chance, text) in best.items())[1]
 
 
-def restore(text: str, model: np.ndarray) -> str:
-    """``text`` in lower case with its disguised stretches decoded."""
+def restore(text: str, model: np.ndarray, known: dict[str, str] | None = None) -> str:
+    """``text`` in lower case with its disguised stretches decoded; ``known`` remembers them."""
     text, parts, at = text.lower(), [], 0
+    known = {} if known is None else known
     for hit in SUSPECT.finditer(text):
         if hit.start() < at:
             continue
@@ -106,7 +121,12 @@ def restore(text: str, model: np.ndarray) -> str:
             while start > at and STRETCH.fullmatch(text[start - 1]):
                 start -= 1
             end = STRETCH.match(text, start).end()
-        parts += [text[at:start], decode(text[start:end], model)]
+        stretch = text[start:end]
+        if stretch not in known:
+            if len(known) >= KNOWN:
+                known.clear()
+            known[stretch] = decode(stretch, model) if any(map(str.isalpha, stretch)) else stretch
+        parts += [text[at:start], known[stretch]]
         at = end
     return "".join(parts) + text[at:] if parts else text
 
@@ -135,11 +155,11 @@ class ToxicityModel:
     layer: np.ndarray
 
 
-def _evidence(texts: list[str], model: ToxicityModel) -> np.ndarray:
+def _evidence(texts: list[str], model: ToxicityModel, known: dict[str, str]) -> np.ndarray:
     """Per text: sum, largest and number of the weights of its distinct toxic words; length."""
     out = np.zeros((len(texts), 5))
     out[:, 0] = 1
-    for first, part in runs([restore(t, model.characters) for t in texts]):
+    for first, part in runs([restore(t, model.characters, known) for t in texts]):
         words = char_words(part)
         _, back, keys = _terms(words)
         row = lookup(model.keys, keys.ravel())
@@ -178,8 +198,8 @@ def train_toxicity(docs: DataFrame, examples: DataFrame) -> ToxicityModel:
     characters = model.characters
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        label = np.array(batch.column("label").to_pylist(), np.uint64)
-        for first, texts in runs([restore(t, characters) for t in batch.column("text").to_pylist()]):
+        label, known = np.array(batch.column("label").to_pylist(), np.uint64), {}
+        for first, texts in runs([restore(t, characters, known) for t in batch.column("text").to_pylist()]):
             words = char_words(texts)
             _, back, keys = _terms(words)
             pairs = np.unique(np.stack([words.row, back]), axis=1)
@@ -205,8 +225,9 @@ def train_toxicity(docs: DataFrame, examples: DataFrame) -> ToxicityModel:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, str] = {}
         for batch in batches:
-            x = _evidence(batch.column("text").to_pylist(), shared.value)
+            x = _evidence(batch.column("text").to_pylist(), shared.value, known)
             yield pa.RecordBatch.from_arrays([pa.array(list(x)), batch.column("label")], ["x", "label"])
 
     rows = examples.where("last").select("text", "label").mapInArrow(features, "x array<double>, label int").toArrow()
@@ -225,8 +246,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, str] = {}
         for batch in batches:
-            x = _evidence([t or "" for t in batch.column("text").to_pylist()], shared.value)
+            x = _evidence([t or "" for t in batch.column("text").to_pylist()], shared.value, known)
             score = 1 / (1 + np.exp(-np.clip(x @ shared.value.layer, -30, 30)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(score)], [*keep, "score"])
 

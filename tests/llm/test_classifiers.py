@@ -48,6 +48,16 @@ def test_disguised_words_are_restored(spark):
     assert restore("In 1999 we paid 20 for it", model) == "in 1999 we paid 20 for it"
 
 
+def test_slight_disguises_are_restored_and_junk_signs_are_not(spark):
+    rng = random.Random(7)
+    known = [*PLAIN, "you", *RUDE, "vass", "zub"]  # invented insults
+    docs = spark.createDataFrame([(" ".join(words(rng, known)),) for _ in range(200)], "text string")
+    model = train_character_model(docs)
+    spellings = {"va$$": "vass", "snarkwi7": "snarkwit", "snaarkwit": "snarkwit", "z u b": "zub", "y o u s n a r k w i t": "you snarkwit"}
+    assert {s: restore(f"past {s} there", model) for s in spellings} == {s: f"past {w} there" for s, w in spellings.items()}
+    assert restore("river$$$ stone!! green! summer$$$ walk", model).split() == ["river", "stone", "green", "summer", "walk"]
+
+
 def test_toxicity_of_unseen_rows(spark):
     train = toxic_rows(1, 900)
     docs = spark.createDataFrame([(t, int(i % 4 == 0)) for i, t in train], "text string, label int")
