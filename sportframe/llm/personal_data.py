@@ -20,7 +20,7 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-LABELLED = r"(?<![\p{L}_])([\p{L}_]{2,20}(?:\x20[\p{L}]{1,12})?)\x20?[:#]\x20?[A-Za-z0-9+(][A-Za-z0-9@.+()_-]*[0-9][A-Za-z0-9@.+()_-]*"
+LABELLED = r"(?<![\p{L}_])([\p{L}_]{2,}+(?:\x20[\p{L}]{1,12})?)\x20?[:#]\x20?[A-Za-z0-9+(][A-Za-z0-9@.+()_-]*[0-9][A-Za-z0-9@.+()_-]*"
 ROUNDS, CONFIDENT, SUPPORT = 3, 0.6, 5
 
 

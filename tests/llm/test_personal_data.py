@@ -44,5 +44,13 @@ def test_labels_of_known_data_reveal_unseen_identifiers(spark):
     assert {i: v for i, v in got.items() if v} == {20 + i: [f"QX{i}77-Z"] for i in range(3)}
 
 
+def test_long_labels_reveal_identifiers(spark):
+    # Numbers made up for the test.
+    texts = [f"Sozialversicherungsnummer: +4930{i:07d} und mehr" for i in range(20)] + ["Sozialversicherungsnummer: QX577-Z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "contextual"] for r in find_personal_data(docs).collect()}
+    assert got[20] == ["QX577-Z"]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
