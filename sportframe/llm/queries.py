@@ -9,6 +9,7 @@ from sportframe.llm.html_text import extract_text
 from sportframe.llm.language_id import identify_languages, train_language_model
 from sportframe.llm.decontamination import index_benchmark, mark_contamination
 from sportframe.llm.exact_search import top_k
+from sportframe.llm.minhash_groups import minhash_groups
 from sportframe.llm.mixing import mix_sources
 from sportframe.llm.personal_data import find_personal_data, personal_data_digest
 from sportframe.llm.quality import score_quality, train_quality
@@ -100,3 +101,8 @@ def run_personal_data(spark: SparkSession, base: str) -> DataFrame:
 def run_html_text(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every page and its length."""
     return extract_text(_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def run_minhash_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicates of every document by b-bit MinHash: 3-word shingles, Jaccard 0.85 or more."""
+    return minhash_groups(_table(spark, base, "documents"), n=3, threshold=85)
