@@ -49,8 +49,7 @@ def _unpivot(df: DataFrame, columns: Sequence[str], cast: str) -> DataFrame:
 def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """One row per column: type, nulls, distinct and numeric statistics.
 
-    Exact mode interpolates percentiles linearly between order statistics (``percentile``
-    keeps one count per distinct value and merges partial buffers). ``approximate``
+    Exact mode interpolates percentiles linearly between order statistics. ``approximate``
     switches to ``percentile_approx`` and ``approx_count_distinct`` for very wide or
     high-cardinality inputs.
     """
@@ -77,8 +76,6 @@ def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 100
         if approximate:
             stats = long.groupBy("column").agg(*aggs, F.percentile_approx(v, ps, accuracy).alias("_p"))
         else:
-            # Exact percentiles measure each column's distinct values first and take the
-            # built-in buffer only when that count is bounded (see exact_quantiles).
             q = exact_quantiles(long, ["column"], "value", ps)
             wide = q.groupBy("column").agg(
                 *[F.max(F.when(F.col("q") == p, F.col("value"))).alias(f"_q{i}") for i, p in enumerate(ps)]

@@ -53,145 +53,53 @@ def hash_bucket(value: Column, bits: int = 10) -> Column:
     return F.shiftrightunsigned(value, 64 - bits)
 
 
-# Largest group (distinct values) that one task sorts for a plain running window.
-WINDOW_ROW_LIMIT = 1_000_000
-
-
-def _running_totals_by_window(
-    df: DataFrame, g: list[str], value: str, weights: Sequence[str], descending: bool
-) -> tuple[DataFrame, DataFrame]:
-    """``running_totals`` for groups small enough to sort in one task each: one bucket."""
-    v = F.col(value)
-    w = Window.partitionBy(*g).orderBy(v.desc() if descending else v.asc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    running = df.select(
-        *df.columns, F.lit(0).alias("_bucket"), *[F.sum(c).over(w).alias(f"cum_{c}") for c in weights]
-    )
-    running = running.select("*", *[(F.col(f"cum_{c}") - F.col(c)).alias(f"prev_{c}") for c in weights])
-    bucket_table = df.groupBy(*g).agg(*[F.sum(c).alias(f"hi_{c}") for c in weights]).select(
-        *g, F.lit(0).alias("_bucket"), *[F.lit(0).cast("bigint").alias(f"lo_{c}") for c in weights],
-        *[f"hi_{c}" for c in weights],
-    )
-    return running, bucket_table
-
-
 def running_totals(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    weights: Sequence[str],
-    descending: bool = False,
-    buckets: int = 256,
-    window_limit: int = WINDOW_ROW_LIMIT,
-) -> tuple[DataFrame, DataFrame]:
-    """Inclusive running sums of ``weights`` over distinct ``value`` in each group.
-
-    ``df`` holds one row per (groups, value) with the weights already summed. The largest
-    group is measured first: up to ``window_limit`` rows, each group is one window
-    partition. Above it, values are cut into about ``buckets`` equal-count ranges per
-    group (approximate quantiles fixed once), each range is summed on its own, and the
-    small per-bucket table supplies the offsets. Returns (running rows, bucket table); running rows carry ``_bucket`` and
-    ``cum_<w>`` / ``prev_<w>`` (inclusive / exclusive totals); the bucket table carries
-    ``_bucket``, ``lo_<w>`` (total before the bucket) and ``hi_<w>`` (total through it).
+    df: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """Add inclusive and exclusive running sums ``cum_<w>`` and ``prev_<w>`` of each weight.
+
+    ``df`` holds one row per (groups, value) with the weights already summed. Its rows are dealt
+    to tasks by ranges of (groups, value), so a large group is cut into ranges like any other
+    rows. Each range is summed on its own; the totals of the ranges before it, one row per group
+    and range, give its start.
     """
     g = list(groups)
-    widest = df.groupBy(*g).agg(F.count("*").alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None or widest <= window_limit:
-        return _running_totals_by_window(df, g, value, weights, descending)
-    qs = [i / buckets for i in range(1, buckets)]
-    # Written once: rows and offsets must see the same edges, and approximate ones can differ between runs.
-    edges = cut_lineage(df.groupBy(*g).agg(F.percentile_approx(value, qs, 10 * buckets).alias("_edges")), "edges")
-    v = F.col(value)
-    if descending:
-        bucket = F.size(F.filter("_edges", lambda e: e > v))
-    else:
-        bucket = F.size(F.filter("_edges", lambda e: e < v))
-    x = df.join(edges, g).withColumn("_bucket", bucket).drop("_edges")
-    sizes = x.groupBy(*g, "_bucket").agg(*[F.sum(w).alias(f"_s_{w}") for w in weights])
-    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_table = sizes.select(
-        *g,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_s_{w}").over(before), F.lit(0)).alias(f"lo_{w}") for w in weights],
-        *[f"_s_{w}" for w in weights],
-    )
-    bucket_table = bucket_table.select(
-        *g, "_bucket",
-        *[F.col(f"lo_{w}") for w in weights],
-        *[(F.col(f"lo_{w}") + F.col(f"_s_{w}")).alias(f"hi_{w}") for w in weights],
-    )
-    order = v.desc() if descending else v.asc()
-    inside = Window.partitionBy(*g, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = x.join(bucket_table.select(*g, "_bucket", *[f"lo_{w}" for w in weights]), [*g, "_bucket"])
-    running = running.select(
-        *x.columns,
-        *[(F.col(f"lo_{w}") + F.sum(w).over(inside)).alias(f"cum_{w}") for w in weights],
-    )
-    running = running.select(
-        "*", *[(F.col(f"cum_{w}") - F.col(w)).alias(f"prev_{w}") for w in weights]
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    # Written once, as rows and totals must see the same ranges.
+    dealt = cut_lineage(df.repartitionByRange(*g, order).withColumn("_range", F.spark_partition_id()), "ranges")
+    inside = Window.partitionBy(*g, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy(*g, "_range").agg(*[F.sum(w).alias(f"_s_{w}") for w in weights])
+    starts = sums.select(*g, "_range", *[F.coalesce(F.sum(f"_s_{w}").over(before), F.lit(0)).alias(f"_lo_{w}") for w in weights])
+    running = dealt.select("*", *[F.sum(w).over(inside).alias(f"_in_{w}") for w in weights]).join(starts, [*g, "_range"])
+    total = {w: F.col(f"_lo_{w}") + F.col(f"_in_{w}") for w in weights}
+    return running.select(
+        *df.columns, *[t.alias(f"cum_{w}") for w, t in total.items()], *[(t - F.col(w)).alias(f"prev_{w}") for w, t in total.items()]
     )
-    return running, bucket_table
 
 
-# Largest number of distinct values per group for which the built-in exact percentile is
-# used; its buffer holds one entry per distinct value of a group inside one task.
-EXACT_BUFFER_LIMIT = 1_000_000
-
-
-def exact_quantiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    qs: Sequence[float],
-    name: str = "q",
-    buffer_limit: int = EXACT_BUFFER_LIMIT,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float], name: str = "q") -> DataFrame:
     """Quantiles per group interpolating linearly between order statistics.
 
-    Returns (groups, q, value); groups without a non-null value are absent. The number of
-    distinct values per group is measured first: up to ``buffer_limit`` the built-in
-    ``percentile`` aggregate runs (one map entry per distinct value and group). Above it,
-    the quantiles come from counts per distinct value and bucketed running counts, so no
-    group is sorted or buffered in one task.
+    Returns (groups, q, value); groups without a non-null value are absent. Values are counted
+    first, and running counts tell which values stand at the wanted ranks, so no group is sorted
+    or held in one task.
     """
     g = list(groups)
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_c"))
-    widest = counts.groupBy(*g).agg(F.count("*").alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None or widest <= buffer_limit:
-        probs = [float(q) for q in qs]
-        per_group = df.where(F.col(value).isNotNull()).groupBy(*g).agg(
-            F.percentile(F.col(value).cast("double"), probs).alias("_v")
-        )
-        return per_group.select(
-            *g, F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in probs]).alias(name), F.col("_v").alias("value")))
-        )
-    running, bucket_table = running_totals(counts, g, value, ["_c"])
-    n = counts.groupBy(*g).agg(F.sum("_c").alias("_n"))
-    targets = n.select(
-        *g,
-        "_n",
-        F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias(name),
-    ).withColumn("_h", (F.col("_n") - 1) * F.col(name))
-    targets = targets.select(
-        "*",
-        (F.floor("_h") + 1).cast("bigint").alias("_r1"),
-        (F.ceil("_h") + 1).cast("bigint").alias("_r2"),
+    running = running_totals(counts, g, value, ["_c"])
+    n = running.groupBy(*g).agg(F.max("cum__c").alias("_n"))
+    wanted = F.transform(
+        F.array(*[F.lit(float(q)) for q in qs]),
+        lambda q: F.struct(q.alias("q"), ((F.col("_n") - 1) * q).alias("h")),
     )
-    # Each needed rank r falls in the bucket whose running range (lo, hi] holds it.
-    pairs = targets.select(*g, name, "_h", F.explode(F.array(
-        F.struct(F.lit(1).alias("_which"), F.col("_r1").alias("_r")),
-        F.struct(F.lit(2).alias("_which"), F.col("_r2").alias("_r")),
-    )).alias("_p")).select(*g, name, "_h", "_p._which", "_p._r")
-    located = pairs.join(bucket_table, g).where(
-        (F.col("_r") > F.col("lo__c")) & (F.col("_r") <= F.col("hi__c"))
-    ).select(*g, name, "_h", "_which", "_r", "_bucket")
-    hit = located.join(running.select(*g, "_bucket", value, "cum__c", "prev__c"), [*g, "_bucket"]).where(
-        (F.col("_r") > F.col("prev__c")) & (F.col("_r") <= F.col("cum__c"))
+    here = lambda rank: (rank >= F.col("prev__c")) & (rank < F.col("cum__c"))  # ranks from 0
+    hits = running.join(n, g).select(
+        *g, value, "prev__c", "cum__c", F.explode(F.filter(wanted, lambda w: here(F.floor(w["h"])) | here(F.ceil(w["h"])))).alias("_w")
     )
-    vals = hit.groupBy(*g, name, "_h").agg(
-        F.max(F.when(F.col("_which") == 1, F.col(value))).alias("_v1"),
-        F.max(F.when(F.col("_which") == 2, F.col(value))).alias("_v2"),
+    h, v = F.col("_w.h"), F.col(value).cast("double")
+    found = hits.groupBy(*g, F.col("_w.q").alias(name), h.alias("_h")).agg(
+        F.max(F.when(here(F.floor(h)), v)).alias("_low"), F.max(F.when(here(F.ceil(h)), v)).alias("_high")
     )
-    frac = F.col("_h") - F.floor("_h")
-    return vals.select(*g, name, (F.col("_v1") + (F.col("_v2") - F.col("_v1")) * frac).cast("double").alias("value"))
+    between = F.col("_low") + (F.col("_high") - F.col("_low")) * (F.col("_h") - F.floor("_h"))
+    return found.select(*g, name, between.alias("value"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportframe.session import new_folder
-from sportframe.sources import stage
+from sportframe.session import cut_lineage, drop_written, new_folder
+from sportframe.sources import play_files, stage
 from sportframe.sources.tables import FILE_PATH, ROW_INDEX, read_table
 
 STAGE_COLUMNS = ["id_odsp", "id_event", "sort_order", "time", "side", "event_type", "event_type2", "is_goal",
                  "text", "player"]
+PLAY_COLUMNS = ["source_file", "game_id", "EVENTNUM", "EVENTMSGTYPE", "PERIOD", *play_files.TEXTS]
 UPSERT_COLUMNS = ["id_event", "id_odsp", "sort_order", "time", "side", "event_type", "is_goal", "text"]
 
 
@@ -27,21 +28,39 @@ def clean_event_stage(events: DataFrame) -> DataFrame:
 def run_load_match_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read with declared schemas (required columns checked first), de-duplicate, write.
 
-    The stage table and a one-row report (rows read, repeats removed, rows written) go to
-    a fresh folder; the stage table is returned as read back from storage.
+    The stage table and a one-row report (rows read, repeats removed, rows written) become the
+    next version of the tables below ``out_dir``, by default a fresh folder. A rerun supersedes
+    what an earlier or stopped run left. The stage table is returned as read back from storage.
     """
     events = read_table(spark, base_dir, "match_events")
     read_table(spark, base_dir, "match_info")  # the match table must carry its columns too
     out_dir = out_dir or new_folder(spark, "match_events_stage")
-    clean_event_stage(events).write.mode("errorifexists").parquet(f"{out_dir}/events")
-    written = spark.read.parquet(f"{out_dir}/events")
+    written = spark.read.parquet(stage.write_version(clean_event_stage(events), f"{out_dir}/events"))
     n_in, n_out = events.count(), written.count()
     report = spark.createDataFrame([(n_in, n_in - n_out, n_out)],
                                    "rows_read bigint, repeats_removed bigint, rows_written bigint")
-    report.write.mode("errorifexists").parquet(f"{out_dir}/report")
+    stage.write_version(report, f"{out_dir}/report")
     return written.select(*STAGE_COLUMNS)
 
 
+def run_load_play_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse raw play-by-play files into one typed play table, read back from storage.
+
+    Beside ``plays``, ``quarantine`` gets the records without usable keys, with their fields as
+    they were and the reason, and ``report`` one row for each file. A file that can't be read is
+    reported and adds no plays. Each run writes new versions of the three below ``out_dir``.
+    """
+    parsed = cut_lineage(play_files.parse_play_files(read_table(spark, base_dir, "play_files")), "play_files")
+    records = play_files.typed_records(parsed)
+    out_dir = out_dir or new_folder(spark, "play_files")
+    plays = stage.write_version(records.where("reason is null").select(*PLAY_COLUMNS), f"{out_dir}/plays")
+    aside = records.where("reason is not null").select("source_file", "position", "record", "reason")
+    stage.write_version(aside, f"{out_dir}/quarantine")
+    stage.write_version(play_files.read_report(parsed, records), f"{out_dir}/report")
+    drop_written(parsed)
+    return spark.read.parquet(plays)
+
+
 def file_order_batches(events: DataFrame, batches: int) -> DataFrame:
     """Tag rows with a batch number: consecutive slices of the table in file order."""
     sizes = events.groupBy(FILE_PATH).agg(F.count("*").alias("_n"))

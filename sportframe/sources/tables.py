@@ -81,6 +81,10 @@ SHOTS_SCHEMA = flat_schema(
 
 TRACKING_DOCS_SCHEMA = flat_schema("file_name string, body string")
 
+PLAY_FILES_SCHEMA = flat_schema("file_name string, body string")
+
+MODEL_RUNS_SCHEMA = flat_schema("model string, run string, feature_count int")
+
 SCHEMAS = {
     "match_events": MATCH_EVENTS_SCHEMA,
     "match_info": MATCH_INFO_SCHEMA,
@@ -89,6 +93,8 @@ SCHEMAS = {
     "plays": PLAYS_SCHEMA,
     "shots": SHOTS_SCHEMA,
     "tracking_docs": TRACKING_DOCS_SCHEMA,
+    "play_files": PLAY_FILES_SCHEMA,
+    "model_runs": MODEL_RUNS_SCHEMA,
 }
 
 # Columns without which a job cannot run.
@@ -100,6 +106,8 @@ REQUIRED = {
     "plays": ("GAME_ID", "EVENTNUM", "EVENTMSGTYPE", "PERIOD"),
     "shots": ("GAME_ID", "GAME_EVENT_ID"),
     "tracking_docs": ("file_name", "body"),
+    "play_files": ("file_name", "body"),
+    "model_runs": ("model", "run"),
 }
 
 FILE_PATH = "_file_path"

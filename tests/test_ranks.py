@@ -1,8 +1,7 @@
 """Global ranks, running totals and exact quantiles against brute force.
 
-Each helper has a small-group path (built-in aggregate or one window per group) and a
-bucketed path for groups too large for one task. Both are forced here on the same rows,
-which include ties, nulls and a group with a single value.
+Rows include ties, nulls and a group with a single value. They are few, but are dealt to several
+ranges like those of large groups.
 """
 
 import math
@@ -33,11 +32,10 @@ def _quantile(values, q):
     return xs[lo] + (xs[hi] - xs[lo]) * (h - lo)
 
 
-@pytest.mark.parametrize("limit", [ranks.EXACT_BUFFER_LIMIT, 0])
-def test_exact_quantiles_match_linear_interpolation(spark, limit):
+def test_exact_quantiles_match_linear_interpolation(spark):
     df = spark.createDataFrame(_rows(), "g string, v double")
     qs = [0.0, 0.1, 0.5, 0.9, 1.0]
-    got = {(r.g, round(r.q, 6)): r.value for r in ranks.exact_quantiles(df, ["g"], "v", qs, buffer_limit=limit).collect()}
+    got = {(r.g, round(r.q, 6)): r.value for r in ranks.exact_quantiles(df, ["g"], "v", qs).collect()}
     pdf = pd.DataFrame(_rows(), columns=["g", "v"]).dropna()
     want = {(g, q): _quantile(list(s), q) for g, s in pdf.groupby("g")["v"] for q in qs}
     assert set(got) == set(want)
@@ -45,12 +43,11 @@ def test_exact_quantiles_match_linear_interpolation(spark, limit):
         assert got[k] == pytest.approx(v, abs=1e-9), k
 
 
-@pytest.mark.parametrize("limit", [ranks.WINDOW_ROW_LIMIT, 0])
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_totals_match_cumulative_sums(spark, limit, descending):
+def test_running_totals_match_cumulative_sums(spark, descending):
     pdf = pd.DataFrame(_rows(), columns=["g", "v"]).dropna().groupby(["g", "v"]).size().rename("c").reset_index()
     df = spark.createDataFrame(pdf)
-    running, buckets = ranks.running_totals(df, ["g"], "v", ["c"], descending=descending, window_limit=limit)
+    running = ranks.running_totals(df, ["g"], "v", ["c"], descending=descending)
     got = {(r.g, r.v): (r.cum_c, r.prev_c) for r in running.collect()}
     want = {}
     for g, part in pdf.groupby("g"):
@@ -60,8 +57,13 @@ def test_running_totals_match_cumulative_sums(spark, limit, descending):
             want[(g, v)] = (total + c, total)
             total += c
     assert got == want
-    tops = {r.g: r.hi_c for r in buckets.groupBy("g").agg({"hi_c": "max"}).withColumnRenamed("max(hi_c)", "hi_c").collect()}
-    assert tops == pdf.groupby("g")["c"].sum().to_dict()
+
+
+def test_two_million_distinct_values(spark):
+    n = 2_000_000
+    df = spark.range(n).selectExpr("id % 2 = 3 as g", "pmod(id * 7919, 2000000) / 4 as v")
+    got = {r.q: r.value for r in ranks.exact_quantiles(df, ["g"], "v", [0.0, 0.25, 1.0]).collect()}
+    assert got == {0.0: 0.0, 0.25: pytest.approx((n - 1) * 0.25 / 4), 1.0: (n - 1) / 4}
 
 
 def test_percentile_ranks_average_ties(spark):
