@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sportframe.operators import basketball as bb
 from sportframe.operators import tracking as tr
 from sportframe.session import cut_lineage, new_folder
+from sportframe.sources import stage
 from sportframe.sources import tracking as trk
 from sportframe.sources.tables import read_table
 
@@ -124,6 +125,25 @@ def possession_table(spark: SparkSession, base_dir: str, stride: int = DEFAULT_S
     return cut_lineage(tr.possession_summary(sampled_geometry(spark, base_dir, stride)))
 
 
+TRACKED_COLUMNS = ["file_name", "game_id", "event_pos", "event_id", "moments", "clock_start", "clock_end", *tr.RANKED, "ball_hoop_dist", "intensity",
+                   "has_play", *tr.PLAY_FLAGS, "has_shot_chart", "points"]
+
+
+def run_matched_tracking_dataset(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One training row for each tracked event: its movement and what really happened.
+
+    The rows and a report of all tracking files, unreadable ones included, are written as new
+    versions below ``out_dir``.
+    """
+    parsed = parsed_docs(spark, base_dir)
+    out_dir = out_dir or new_folder(spark, "matched_tracking")
+    stage.write_version(trk.file_report(parsed), f"{out_dir}/report")
+    keys = ("file_name", "game_id")
+    events = tr.tracked_events(trk.geometry(trk.valid_moments(trk.raw_moments(parsed, keys=keys), keys), keys))
+    rows = tr.label_tracked_events(events, _plays(spark, base_dir), _shots(spark, base_dir)).select(*TRACKED_COLUMNS)
+    return spark.read.parquet(stage.write_version(rows, f"{out_dir}/events"))
+
+
 def run_event_movement(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
     return tr.rank_intensity(event_table(spark, base_dir, stride), tr.EVENT_KEY)
 

@@ -70,23 +70,23 @@ def inventory(parsed: DataFrame) -> DataFrame:
     )
 
 
-def raw_moments(parsed: DataFrame, stride: int = 1) -> DataFrame:
+def raw_moments(parsed: DataFrame, stride: int = 1, keys: tuple[str, ...] = ("game_id",)) -> DataFrame:
     """One row per raw moment (every ``stride``-th by raw position) of readable documents.
 
-    The stride is applied to the moment array before it is exploded, so thinned moments
+    ``keys`` names what tells documents apart, here and below; a game may have several. The stride is applied to the moment array before it is exploded, so thinned moments
     are never materialised.
     """
     events = parsed.where("readable").select(
-        "game_id", F.posexplode(F.col("doc.events")).alias("event_pos", "ev")
+        *keys, F.posexplode(F.col("doc.events")).alias("event_pos", "ev")
     )
     indexed = F.transform(F.col("ev.moments"), lambda m, i: F.struct(i.alias("i"), m.alias("m")))
     if stride > 1:
         indexed = F.filter(indexed, lambda x: x["i"] % stride == 0)
     x = events.select(
-        "game_id", F.col("event_pos").cast("int"), F.col("ev.eventId").alias("event_id"),
+        *keys, F.col("event_pos").cast("int"), F.col("ev.eventId").alias("event_id"),
         F.size("ev.moments").alias("raw_moments"), F.explode(indexed).alias("x"),
     )
-    return x.select("game_id", "event_pos", "event_id", "raw_moments",
+    return x.select(*keys, "event_pos", "event_id", "raw_moments",
                     F.col("x.i").cast("int").alias("moment_index"), F.col("x.m").alias("m"))
 
 
@@ -94,13 +94,13 @@ def _slot(i):
     return F.get(F.col("m"), i)
 
 
-def valid_moments(moments: DataFrame) -> DataFrame:
+def valid_moments(moments: DataFrame, keys: tuple[str, ...] = ("game_id",)) -> DataFrame:
     """Moments with all six slots, with clocks and parsed entities (4+ values each)."""
     x = moments.where(F.size("m") >= 6)
     ents = F.from_json(_slot(5), "array<array<double>>")
     ents = F.filter(ents, lambda e: F.size(e) >= 4)
     return x.select(
-        "game_id", "event_pos", "event_id", "raw_moments", "moment_index",
+        *keys, "event_pos", "event_id", "raw_moments", "moment_index",
         _slot(0).try_cast("double").cast("int").alias("period"),
         _slot(2).try_cast("double").alias("game_clock"),
         _slot(3).try_cast("double").alias("shot_clock"),
@@ -136,11 +136,11 @@ def _hoop_dist(x, y):
     return F.least(*[_dist(x, y, hx, hy) for hx, hy in HOOPS])
 
 
-def geometry(valid: DataFrame) -> DataFrame:
+def geometry(valid: DataFrame, keys: tuple[str, ...] = ("game_id",)) -> DataFrame:
     """Per moment with players: spacing, spreads, hoop proximity and the shot clock flag."""
     players = F.filter("ents", lambda e: ~_is_ball(e))
     x = valid.select(
-        "game_id", "event_pos", "event_id", "raw_moments", "moment_index", "period", "game_clock",
+        *keys, "event_pos", "event_id", "raw_moments", "moment_index", "period", "game_clock",
         "shot_clock", players.alias("pl"), F.try_element_at(F.filter("ents", _is_ball), F.lit(-1)).alias("ball"),
     ).where(F.size("pl") > 0)
     n = F.size("pl").cast("double")
@@ -153,7 +153,7 @@ def geometry(valid: DataFrame) -> DataFrame:
     ys = F.transform("pl", lambda e: F.get(e, 3))
     bx, by = F.get(F.col("ball"), 2), F.get(F.col("ball"), 3)
     return y.select(
-        "game_id", "event_pos", "event_id", "raw_moments", "moment_index", "period", "game_clock", "shot_clock",
+        *keys, "event_pos", "event_id", "raw_moments", "moment_index", "period", "game_clock", "shot_clock",
         F.size("pl").cast("int").alias("players"),
         "mean_dist",
         F.sqrt(var).alias("std_dist"),
