@@ -9,8 +9,10 @@ distributed pool-adjacent-violators fit per (model, target).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportframe.session import cut_lineage
@@ -73,46 +75,82 @@ def apply_platt(test: DataFrame, fitted: DataFrame) -> DataFrame:
     return j.select(*PAIR, "id_odsp", "prob", cal.alias("calibrated"))
 
 
-def fit_isotonic(validation: DataFrame) -> DataFrame:
-    """(model, target, boundaries, predictions, two_classes) from a monotone fit per pair."""
-    from pyspark.ml.regression import IsotonicRegression
+POOLS = "model string, target string, first double, last double, positives bigint, rows bigint"
+
+
+def _pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pool adjacent violators: merge neighbours, sorted by pair and first, while their means fall.
+
+    Means are compared as fractions of whole numbers, so no rounding decides. The points of a
+    monotone fit to 0/1 labels form a convex line through whole numbers, so of n rows no more
+    than about n to the power 2/3 pools are left.
+    """
+    pools: list[list] = []
+    for batch in batches:
+        for pool in zip(*(batch.column(c).to_pylist() for c in ("model", "target", "first", "last", "positives", "rows")), strict=True):
+            if pools and pools[-1][:2] != list(pool[:2]):
+                yield _as_batch(pools)
+                pools = []
+            pools.append(list(pool))
+            while len(pools) > 1 and pools[-2][4] * pools[-1][5] >= pools[-1][4] * pools[-2][5]:
+                _, _, _, last, positives, rows = pools.pop()
+                pools[-1][3:] = [last, pools[-1][4] + positives, pools[-1][5] + rows]
+    if pools:
+        yield _as_batch(pools)
 
-    v = validation.where(F.col("prob").isNotNull()).select(
-        *PAIR, F.col("prob").alias("feature"), F.col("label").cast("double").alias("label")
+
+def _as_batch(pools: list[list]) -> pa.RecordBatch:
+    types = [pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
+    columns = [pa.array(c, t) for c, t in zip(zip(*pools, strict=True), types, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, ["model", "target", "first", "last", "positives", "rows"])
+
+
+def fit_isotonic(validation: DataFrame) -> DataFrame:
+    """(model, target, above, below, last, value, next_value) of a monotone fit per pair.
+
+    Equal probabilities are pooled first. Ranges of them are pooled on their own and their few
+    pools once more together, which gives the fit of all rows. A row holds for probabilities
+    from ``above`` to before ``below``: ``value`` up to ``last``, then a line to ``next_value``.
+    Pairs with one label class have no rows.
+    """
+    prob = F.col("prob").cast("double")
+    counts = validation.where(F.col("prob").isNotNull()).groupBy(*PAIR, prob.alias("first")).agg(
+        F.max(prob).alias("last"), F.count(F.when(F.col("label") == 1, 1)).alias("positives"), F.count("*").alias("rows")
     )
-    pairs = v.groupBy(*PAIR).agg((F.countDistinct("label") > 1).alias("two")).collect()
-    spark = validation.sparkSession
-    rows = []
-    for r in pairs:
-        if not r["two"]:
-            rows.append((r["model"], r["target"], None, None, False))
-            continue
-        part = v.where((F.col("model") == r["model"]) & (F.col("target") == r["target"]))
-        model = IsotonicRegression(isotonic=True, featuresCol="feature", labelCol="label").fit(part)
-        rows.append((r["model"], r["target"], [float(x) for x in model.boundaries.toArray()],
-                     [float(x) for x in model.predictions.toArray()], True))
-    return spark.createDataFrame(
-        rows, "model string, target string, boundaries array<double>, predictions array<double>, two_classes boolean"
+    ranges = counts.repartitionByRange(*PAIR, "first").sortWithinPartitions(*PAIR, "first").mapInArrow(_pooled, POOLS)
+    pools = cut_lineage(ranges.repartition(*PAIR).sortWithinPartitions(*PAIR, "first").mapInArrow(_pooled, POOLS), "isotonic")
+    order = Window.partitionBy(*PAIR).orderBy("first")
+    value = F.col("positives") / F.col("rows")
+    infinite = F.lit(float("inf"))
+    fitted = pools.select(
+        *PAIR,
+        F.when(F.lag("first").over(order).isNull(), -infinite).otherwise(F.col("first")).alias("above"),
+        F.coalesce(F.lead("first").over(order), infinite).alias("below"),
+        "last",
+        value.alias("value"),
+        F.coalesce(F.lead(value).over(order), value).alias("next_value"),
     )
+    one_class = pools.groupBy(*PAIR).agg(F.sum("positives").alias("p"), F.sum("rows").alias("n")).where("p = 0 or p = n")
+    return fitted.join(one_class, PAIR, "left_anti")
+
+
+CELLS = 256
 
 
 def apply_isotonic(test: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Linear interpolation between fitted points, constant outside, clipped to 0..1."""
-    t = test.where(F.col("prob").isNotNull())
-    j = t.join(F.broadcast(fitted), PAIR, "left")
+    """Linear interpolation between fitted points, constant outside, clipped to 0..1.
+
+    Rows meet their part of the fit by an equal cell of the probability, so neither side is
+    copied to all tasks or searched as a whole. Without a fit the probability stays.
+    """
+    cell = lambda x: F.floor(F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0)) * CELLS)
+    parts = fitted.withColumn("_cell", F.explode(F.sequence(cell(F.col("above")), cell(F.col("below")))))
+    t = test.where(F.col("prob").isNotNull()).select(*PAIR, "id_odsp", F.col("prob").cast("double").alias("prob")).withColumn("_cell", cell(F.col("prob")))
     x = F.col("prob")
-    bnd, prd = F.col("boundaries"), F.col("predictions")
-    n = F.size(bnd)
-    # index of the last boundary <= x (1-based), 0 when x is below all boundaries
-    i = F.size(F.filter(bnd, lambda e: e <= x))
-    lo_x, hi_x = F.element_at(bnd, F.greatest(i, F.lit(1))), F.element_at(bnd, F.least(i + 1, n))
-    lo_y, hi_y = F.element_at(prd, F.greatest(i, F.lit(1))), F.element_at(prd, F.least(i + 1, n))
-    inner = F.when(hi_x == lo_x, lo_y).otherwise(lo_y + (hi_y - lo_y) * (x - lo_x) / (hi_x - lo_x))
-    y = (
-        F.when(i == 0, F.element_at(prd, 1))
-        .when(i >= n, F.element_at(prd, -1))
-        .otherwise(inner)
+    found = t.join(parts, [*[t[c] == parts[c] for c in [*PAIR, "_cell"]], x >= parts["above"], x < parts["below"]], "left")
+    share = (x - F.col("last")) / (F.col("below") - F.col("last"))
+    y = F.when(x <= F.col("last"), F.col("value")).when(F.col("below") == float("inf"), F.col("value")).otherwise(
+        F.col("value") + (F.col("next_value") - F.col("value")) * share
     )
-    cal = F.when(F.col("two_classes"), y).otherwise(x)
-    cal = F.least(F.greatest(cal, F.lit(0.0)), F.lit(1.0))
-    return j.select(*PAIR, "id_odsp", "prob", cal.alias("calibrated"))
+    cal = F.least(F.greatest(F.coalesce(y, x), F.lit(0.0)), F.lit(1.0))
+    return found.select(*[t[c] for c in PAIR], "id_odsp", "prob", cal.alias("calibrated"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportframe.functions.exprs import flag
+from sportframe.operators import calibration
 from sportframe.operators.ranks import exact_quantiles, running_totals
 
 GROUP = ["model", "split", "target"]
@@ -376,3 +377,59 @@ def overfitting_report(history: DataFrame) -> DataFrame:
         F.col("_last.loss").alias("final_loss"), F.col("_last.val_loss").alias("final_val_loss"),
         (F.col("_last.val_loss") - F.col("_last.loss")).alias("final_gap"),
     )
+
+
+def experiment_comparison(scores: DataFrame, runs: DataFrame, history: DataFrame, baseline: str = "seq_all_features") -> DataFrame:
+    """Test metrics of each model beside the loss summary of the run it was trained in.
+
+    The baseline is what the others are compared with, so its run is named but not summarised.
+    Models without a registered run, and runs without a stored history, keep their metrics.
+    """
+    groups = ["model", "target"]
+    test = scored(scores).where(F.col("split") == "test")
+    metrics = binary_metrics(test, groups=groups).join(ranking_auc(test, groups), groups)
+    losses = overfitting_report(history).select(
+        F.col("run").alias("_run"), "best_epoch", F.col("final_loss").alias("final_train_loss"), "final_val_loss", F.col("final_gap").alias("overfitting_gap")
+    )
+    found = metrics.join(runs.select("model", "run", "feature_count"), "model", "left")
+    found = found.join(losses, (F.col("run") == F.col("_run")) & (F.col("model") != baseline), "left")
+    return found.select(
+        "model", "run", "feature_count", "target", "accuracy", "precision", "recall", "f1", "roc_auc", F.col("average_precision").alias("pr_auc"),
+        "mae", "mse", "best_epoch", "final_train_loss", "final_val_loss", "overfitting_gap",
+    )
+
+
+CALIBRATED = ["brier", "log_loss", "roc_auc", "pr_auc", "accuracy", "precision", "recall", "f1"]
+
+
+def calibration_methods(scores: DataFrame, platt: DataFrame, isotonic: DataFrame) -> DataFrame:
+    """Test predictions in long form, one row for each method: raw, platt and isotonic."""
+    key = ["model", "target", "id_odsp"]
+    test = scored(scores).where((F.col("split") == "test") & F.col("target").isin(*FIXED_THRESHOLDS))
+    by_hand = [calibration.apply_platt(test, platt).withColumn("method", F.lit("platt")), calibration.apply_isotonic(test, isotonic).withColumn("method", F.lit("isotonic"))]
+    both = by_hand[0].unionByName(by_hand[1]).select(*key, "method", F.col("calibrated").alias("prob"))
+    both = both.join(test.select(*key, "label"), key)
+    return test.select(*key, F.lit("raw").alias("method"), "prob", "label").unionByName(both)
+
+
+def calibration_report(predictions: DataFrame) -> DataFrame:
+    """Metrics of each (model, target, method) at the fixed threshold of its target.
+
+    For ranking, values closer than the ninth decimal are ties, since calibrated values that
+    should be equal may differ in their last bits.
+    """
+    groups = ["model", "target", "method"]
+    cut = F.lit(None).cast("double")
+    for target, threshold in FIXED_THRESHOLDS.items():
+        cut = F.when(F.col("target") == target, F.lit(threshold)).otherwise(cut)
+    metrics = binary_metrics(predictions, cut, groups)
+    ranking = ranking_auc(predictions.withColumn("prob", F.round("prob", 9)), groups).withColumnRenamed("average_precision", "pr_auc")
+    return metrics.join(ranking, groups).select(*groups, "rows", *CALIBRATED)
+
+
+def calibration_gain(report: DataFrame) -> DataFrame:
+    """Each calibrated metric minus the raw one; a fall is a gain for brier and log_loss."""
+    raw = report.where(F.col("method") == "raw").select("model", "target", *[F.col(c).alias(f"_{c}") for c in CALIBRATED])
+    return report.where(F.col("method") != "raw").join(raw, ["model", "target"]).select(
+        "model", "target", "method", *[(F.col(c) - F.col(f"_{c}")).alias(c) for c in CALIBRATED]
+    )

@@ -70,3 +70,26 @@ def match_summary(matches: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce("event_rows", F.lit(0)).cast("bigint").alias("event_rows"),
         F.coalesce("distinct_events", F.lit(0)).cast("bigint").alias("distinct_events"),
     )
+
+
+def goal_reconciliation(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Goals of each match by the event log beside its full-time result, and whether they agree.
+
+    Labels come from the events and team form from the results, so a match where they differ
+    teaches a model two different stories. Repeated event rows count once.
+    """
+    goal = lambda side: F.count(F.when(F.col("side") == side, 1))
+    goals = events.where("is_goal = 1 and side in (1, 2)").dropDuplicates()  # whole rows move for the few goals only
+    goals = goals.groupBy("id_odsp").agg(goal(1).alias("event_home_goals"), goal(2).alias("event_away_goals"))
+    logged = events.groupBy("id_odsp").agg(F.lit(True).alias("_logged")).join(goals, "id_odsp", "left")
+    results = matches.select("id_odsp", F.lit(True).alias("_known"), F.col("fthg").alias("result_home_goals"), F.col("ftag").alias("result_away_goals"))
+    home, away = F.col("result_home_goals"), F.col("result_away_goals")
+    status = (
+        F.when(F.col("_known").isNull(), "unknown_match")
+        .when(F.col("_logged").isNull(), "no_events")
+        .when(home.isNull() | away.isNull(), "no_result")
+        .when((home == F.col("event_home_goals")) & (away == F.col("event_away_goals")), "agree")
+        .otherwise("differ")
+    )
+    both = logged.join(results, "id_odsp", "full").fillna(0, ["event_home_goals", "event_away_goals"])
+    return both.select("id_odsp", "event_home_goals", "event_away_goals", "result_home_goals", "result_away_goals", status.alias("status"))

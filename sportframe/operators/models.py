@@ -184,14 +184,26 @@ def target_correlations(df: DataFrame, features: Sequence[str], targets: Sequenc
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pairwise r among ``columns`` as (a, b, r); constants give null."""
-    from sportframe.functions.exprs import safe_corr
+    """Pearson r of each pair of different columns as (feature_a, feature_b, r), a before b.
 
-    cols = list(columns)
-    aggs = [safe_corr(a, b).alias(f"{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    r = df.agg(*aggs).first()
-    rows = [(a, b, r[f"{i}_{j}"]) for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
+    All cross products are summed in one pass over the rows, as a matrix in each task, so the
+    result is bounded by the number of columns. Nulls count as zero, and a pair with a constant
+    column has a null r.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    cols = sorted(columns)
+    table = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+    spread = table.agg(*[(F.max(c) > F.min(c)).alias(c) for c in cols]).first()
+    varied = [c for c in cols if spread[c]]
+    r = {}
+    if len(varied) > 1:
+        vectors = VectorAssembler(inputCols=varied, outputCol="_v").transform(table).select("_v")
+        matrix = Correlation.corr(vectors, "_v").first()[0].toArray()
+        r = {(a, b): float(matrix[i, j]) for i, a in enumerate(varied) for j, b in enumerate(varied)}
+    pairs = [(a, b, r.get((a, b))) for i, a in enumerate(cols) for b in cols[i + 1 :]]
+    return df.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string, r double")
 
 
 def forest_importance(train: DataFrame, features: Sequence[str], label: str, trees: int = 160, depth: int = 12,

@@ -126,4 +126,10 @@ JOBS = {
     "sliding_sequences": dj.run_sliding_sequences,
     "ordered_preview": aj.run_ordered_preview,
     "regression_feature_report": bj.run_regression_feature_report,
+    "load_play_files": sj.run_load_play_files,
+    "matched_tracking_dataset": bj.run_matched_tracking_dataset,
+    "feature_correlation_matrix": fj.run_feature_correlation_matrix,
+    "experiment_comparison": ej.run_experiment_comparison,
+    "goal_reconciliation": mj.run_goal_reconciliation,
+    "calibration_report": ej.run_calibration_report,
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sportframe.operators import calibration, evaluation, minute_table as mt, models, quality
 from sportframe.plans import feature_jobs, match_jobs
-from sportframe.session import new_folder
+from sportframe.session import cut_lineage, new_folder
 from sportframe.sources.tables import read_table
 
 KEY = "id_odsp"
@@ -167,8 +167,15 @@ def run_feature_importance(spark: SparkSession, base_dir: str, trees: int = 160,
 
 
 def run_target_correlations(spark: SparkSession, base_dir: str, top: int = 30) -> DataFrame:
+    """The features that go most with each target, by rank, and how these features go with each other.
+
+    Rows without a rank are the pairwise matrix: ``target`` names the other feature.
+    """
     table = feature_stage(spark, base_dir)
-    return models.target_correlations(table, mt.feature_columns(table), top=top)
+    best = cut_lineage(models.target_correlations(table, mt.feature_columns(table), top=top), "target_correlations")
+    chosen = [r["feature"] for r in best.select("feature").distinct().collect()]
+    pairs = models.correlation_matrix(table, chosen)
+    return best.unionByName(pairs.select(F.col("feature_b").alias("target"), F.col("feature_a").alias("feature"), "r", F.lit(None).cast("int").alias("rank")))
 
 
 def feature_ranking(table: DataFrame, feats) -> list[str]:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportframe.operators import calibration, evaluation as ev, football
+from sportframe.session import new_folder
+from sportframe.sources import stage
 from sportframe.sources.tables import read_table
 
 
@@ -111,6 +113,29 @@ def run_isotonic_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     return calibration.apply_isotonic(s.where(F.col("split") == "test"), fitted)
 
 
+def run_calibration_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether calibration on validation matches beats the raw probabilities on test matches.
+
+    New versions below ``out_dir`` hold the fitted calibrators (``platt``, ``isotonic``), the test
+    predictions of all methods, their reliability bins and each calibrated metric minus the raw one.
+    """
+    scores = _scores(spark, base_dir)
+    validation = scores.where(F.col("split") == "validation")
+    out_dir = out_dir or new_folder(spark, "calibration_report")
+    save = lambda df, name: spark.read.parquet(stage.write_version(df, f"{out_dir}/{name}"))
+    platt, isotonic = save(calibration.fit_platt(validation), "platt"), save(calibration.fit_isotonic(validation), "isotonic")
+    predictions = save(ev.calibration_methods(scores, platt, isotonic), "predictions")
+    save(ev.reliability_bins(predictions, groups=["model", "target", "method"]), "reliability")
+    report = save(ev.calibration_report(predictions), "report")
+    save(ev.calibration_gain(report), "gain")
+    return report
+
+
+def run_experiment_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs, history = read_table(spark, base_dir, "model_runs"), read_table(spark, base_dir, "fit_history")
+    return ev.experiment_comparison(_scores(spark, base_dir), runs, history)
+
+
 def run_overfitting_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.overfitting_report(read_table(spark, base_dir, "fit_history"))
 

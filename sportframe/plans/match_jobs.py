@@ -30,6 +30,10 @@ def run_match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return mops.match_summary(_matches(spark, base_dir), _events(spark, base_dir))
 
 
+def run_goal_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mops.goal_reconciliation(_events(spark, base_dir), _matches(spark, base_dir))
+
+
 def run_team_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return teams.team_results(_matches(spark, base_dir))
 

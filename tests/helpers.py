@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["match_info", "match_events", "match_scores", "fit_history", "plays", "shots", "tracking_docs"]
+TABLES = ["match_info", "match_events", "match_scores", "fit_history", "plays", "shots", "tracking_docs", "play_files", "model_runs"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
