@@ -111,6 +111,7 @@ JOBS = {
     "live_minute_counts": tj.run_live_minute_counts,
     "live_match_score": tj.run_live_match_score,
     "live_play_scores": tj.run_live_play_scores,
+    "live_half_time_forecast": tj.run_live_half_time_forecast,
     "minute_table_checks": ar.run_minute_table_checks,
     "stage_diff": ar.run_stage_diff,
     "profile_diff": ar.run_profile_diff,

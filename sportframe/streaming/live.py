@@ -1,7 +1,7 @@
 """Live state from event streams with exactly-once results after restarts.
 
-Each query reads a table as a file stream, removes exact repeats with streaming state,
-keeps running aggregates in the state store and emits updated keys per micro-batch. A
+Each query reads a table as a file stream, removes exact repeats by digests kept in streaming
+state, keeps running aggregates in the state store and emits updated keys per micro-batch. A
 ``foreachBatch`` sink writes every batch to its own folder named by batch id, so a batch
 replayed after a failure overwrites itself instead of adding rows; the current state is
 the latest emitted row per key. Restarting from the checkpoint resumes without double
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sportframe.functions.exprs import game_key, parse_score
+from sportframe.operators import half_time
 
 
 def _batch_writer(sink: str):
@@ -41,18 +42,27 @@ def current_state(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
 
 def event_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """A file stream over a table folder, or over a single-file table in its parent folder."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if fs.getFileStatus(p).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    single = [r["path"] for r in files.limit(2).collect()]
+    if len(single) == 1 and single[0].endswith(f"/{name}"):
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def first_copies(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The named columns of each different row once, however late its repeats arrive.
+
+    State keeps the key and a digest of the whole row, so no long text stays in it.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct("*"))))
+    return rows.select(key, *columns, digest.alias("_digest")).dropDuplicates([key, "_digest"]).drop("_digest")
 
 
 def minute_counts(events: DataFrame, last: int = 90) -> DataFrame:
     """Per (match, minute clipped to 1..last): events and goals per side, repeats once."""
-    d = events.dropDuplicates().where(F.col("time").isNotNull())
+    d = first_copies(events.where(F.col("time").isNotNull()), "id_odsp", "time", "side", "is_goal")
     minute = F.least(F.greatest(F.col("time"), F.lit(1)), F.lit(last)).cast("int")
     goal = F.col("is_goal") == 1
     return d.groupBy("id_odsp", minute.alias("minute")).agg(
@@ -64,7 +74,7 @@ def minute_counts(events: DataFrame, last: int = 90) -> DataFrame:
 
 def match_score(events: DataFrame) -> DataFrame:
     """Per match: goals per side so far and the minute of the latest goal."""
-    d = events.dropDuplicates()
+    d = first_copies(events, "id_odsp", "time", "side", "is_goal")
     goal = F.col("is_goal") == 1
     return d.groupBy("id_odsp").agg(
         F.count(F.when(goal & (F.col("side") == 1), 1)).alias("home_goals"),
@@ -74,14 +84,15 @@ def match_score(events: DataFrame) -> DataFrame:
 
 
 def game_scores(plays: DataFrame) -> DataFrame:
-    """Per game: the latest parseable score by (period, event) and plays seen."""
-    d = plays.dropDuplicates(["GAME_ID", "EVENTNUM"])
+    """Per game: the latest parseable score by (period, event) and the number of different plays.
+
+    Neither changes with repeats, so none are removed, and a later copy of a play may bring its
+    score. State holds the event numbers of a game, of which there are some hundreds.
+    """
     v, h = parse_score("SCORE")
-    x = d.select("GAME_ID", "PERIOD", "EVENTNUM", v.alias("v"), h.alias("h"))
-    return x.groupBy("GAME_ID").agg(
-        F.count("*").alias("plays"),
-        F.max_by(F.struct("v", "h"), F.when(F.col("v").isNotNull(), F.struct("PERIOD", "EVENTNUM"))).alias("_s"),
-    ).select("GAME_ID", "plays", F.col("_s.v").alias("v"), F.col("_s.h").alias("h"))
+    x = plays.select("GAME_ID", "EVENTNUM", F.when(v.isNotNull(), F.struct("PERIOD", "EVENTNUM", v.alias("v"), h.alias("h"))).alias("_s"))
+    x = x.groupBy("GAME_ID").agg(F.size(F.collect_set("EVENTNUM")).cast("bigint").alias("plays"), F.max("_s").alias("_s"))
+    return x.select("GAME_ID", "plays", F.col("_s.v").alias("v"), F.col("_s.h").alias("h"))
 
 
 def finish_game_scores(state: DataFrame) -> DataFrame:
@@ -91,3 +102,13 @@ def finish_game_scores(state: DataFrame) -> DataFrame:
                         (hs - vs).alias("home_margin"), F.col("plays").cast("bigint"))
 
 
+def half_time_forecast(events: DataFrame, model: DataFrame) -> DataFrame:
+    """Per match and target, the chance of a second-half goal; only matches past half time count.
+
+    ``events`` may be a stream. Every feature is a sum over different first-half events, so a
+    late event updates the forecast, and neither order nor repeats change it.
+    """
+    rows = first_copies(events, "id_odsp", *half_time.COLUMNS)
+    past = F.max(F.when(F.col("time") > half_time.HALF, 1).otherwise(0)).alias("past_half")
+    totals = rows.groupBy("id_odsp").agg(past, *half_time.feature_sums())
+    return totals.select("id_odsp", "past_half", *[p.alias(t) for t, p in half_time.probabilities(model).items()])
