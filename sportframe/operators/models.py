@@ -7,8 +7,10 @@ Column expressions (MLlib's scalers use the sample deviation and map constants t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,25 +80,50 @@ def pack_sequences(df: DataFrame, features: Sequence[str], steps: int = 45, orde
     )
 
 
-def pooled_features(long: DataFrame, features: Sequence[str], order: str = "_t", last_k: int = 10,
-                    labels: Sequence[str] = TARGETS) -> DataFrame:
-    """Per match: last step, mean of all steps and mean of the last ``last_k`` steps.
+UNITS = 64
 
-    A plain grouped aggregate over the long (match, step) table, assembled into one MLlib
-    vector; this is the sequence summary the forecast models learn from.
+
+def sequence_states(steps: np.ndarray, seed: int = 17) -> np.ndarray:
+    """What a fixed random recurrent layer holds after (rows x steps x features) sequences, and on average.
+
+    The layer forgets slowly, so its last state depends on what came early or late and on what
+    came before what. Only the model that reads the states is trained.
     """
-    from pyspark.ml.feature import VectorAssembler
+    rng = np.random.default_rng(seed)
+    size = steps.shape[2]
+    into = rng.normal(0, 1 / np.sqrt(size), (size, UNITS))
+    between, _ = np.linalg.qr(rng.normal(size=(UNITS, UNITS)))
+    state, total = np.zeros((len(steps), UNITS)), np.zeros((len(steps), UNITS))
+    for t in range(steps.shape[1]):
+        state = np.tanh(steps[:, t] @ into + 0.95 * state @ between)
+        total += state
+    return np.concatenate([state, total / max(1, steps.shape[1])], axis=1)
 
-    end = F.max(order).over(Window.partitionBy(KEY))
-    x = long.withColumn("_tail", F.col(order) > end - last_k)
-    aggs = []
-    for c in features:
-        aggs += [F.max_by(F.col(c), F.col(order)).alias(f"last__{c}"), F.avg(c).alias(f"mean__{c}"),
-                 F.avg(F.when(F.col("_tail"), F.col(c))).alias(f"tail__{c}")]
-    per = x.groupBy(KEY, "split").agg(*aggs, *[F.first(c).alias(c) for c in labels])
-    cols = [f"{k}__{c}" for c in features for k in ("last", "mean", "tail")]
-    return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(per).select(
-        KEY, "split", "features", *labels)
+
+def sequence_features(sequences: DataFrame, columns: Sequence[int] | None = None, last_k: int = 10) -> DataFrame:
+    """Add ``features``: last step, means of all and of the last steps, and recurrent states.
+
+    ``columns`` picks features of a step by position; the default takes all.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    keep = [c for c in sequences.columns if c not in ("sequence", "features")]
+    ddl = ", ".join([*(f"{c} {sequences.schema[c].dataType.simpleString()}" for c in keep), "features array<double>"])
+
+    def summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list = [None] * batch.num_rows
+            rows = [np.stack([np.asarray(v) for v in s]) for s in batch.column("sequence").to_numpy(zero_copy_only=False)]
+            for length in {len(r) for r in rows}:
+                at = [i for i, r in enumerate(rows) if len(r) == length]
+                steps = np.stack([rows[i] for i in at]).astype(np.float64)
+                steps = steps if columns is None else steps[:, :, list(columns)]
+                parts = [steps[:, -1], steps.mean(1), steps[:, -last_k:].mean(1), sequence_states(steps)]
+                for i, row in zip(at, np.concatenate(parts, axis=1), strict=True):
+                    found[i] = row
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(found, pa.list_(pa.float64()))], [*keep, "features"])
+
+    return sequences.select(*keep, "sequence").mapInArrow(summaries, ddl).withColumn("features", array_to_vector("features"))
 
 
 def fit_forecast(train: DataFrame, label: str, reg: float = 0.01, weight: str | None = None):

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportframe.operators import calibration, evaluation, minute_table as mt, models, quality
+from sportframe.operators import calibration, ensembles, evaluation, minute_table as mt, models, quality
 from sportframe.plans import feature_jobs, match_jobs
 from sportframe.session import cut_lineage, new_folder
+from sportframe.sources import fitted, stage
 from sportframe.sources.tables import read_table
 
 KEY = "id_odsp"
@@ -58,20 +59,20 @@ def validate_labels(table: DataFrame) -> None:
         raise InvalidLabelsError(f"invalid labels: {', '.join(bad)}")
 
 
-def scaled_steps(spark: SparkSession, base_dir: str, with_context: bool = False):
-    """Validated, split and train-scaled (match, step) rows; returns (rows, features)."""
-    table = feature_stage(spark, base_dir, with_context)
-    validate_labels(table)
+def scaled_sequences(table: DataFrame):
+    """Train-scaled 45-step sequences of a feature table, with the scaler by feature."""
     feats = mt.feature_columns(table)
     used = table.where(F.col("split").isin("train", "validation", "test"))
     params = models.fit_standard_scaler(used.where(F.col("split") == "train"), feats)
-    return models.apply_scaler(used.select(KEY, "split", F.col("time").alias("_t"), *feats, *TARGETS), params), feats
+    scaled = models.apply_scaler(used.select(KEY, "split", F.col("time").alias("_t"), *feats, *TARGETS), params)
+    return models.pack_sequences(scaled, feats, STEPS, order="_t"), params
 
 
-def build_sequences(spark: SparkSession, base_dir: str, with_context: bool = False):
-    """Validated, split and train-scaled 45-step sequences; returns (sequences, features)."""
-    scaled, feats = scaled_steps(spark, base_dir, with_context)
-    return models.pack_sequences(scaled, feats, STEPS, order="_t"), feats
+def build_sequences(spark: SparkSession, base_dir: str):
+    """Validated, split and train-scaled 45-step sequences; returns (sequences, scaler by feature)."""
+    table = feature_stage(spark, base_dir)
+    validate_labels(table)
+    return scaled_sequences(table)
 
 
 def run_sequence_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,17 +100,20 @@ def run_sequence_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_sequence_store(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Write sequences partitioned by split plus the feature-name table, then reload."""
-    seqs, feats = build_sequences(spark, base_dir)
+    seqs, params = build_sequences(spark, base_dir)
     root = root or new_folder(spark, "sequence_store")
     seqs.write.mode("errorifexists").partitionBy("split").parquet(f"{root}/sequences")
-    spark.createDataFrame(list(enumerate(feats)), "position int, feature string") \
+    spark.createDataFrame(list(enumerate(params)), "position int, feature string") \
         .write.mode("errorifexists").parquet(f"{root}/features")
     return spark.read.parquet(f"{root}/sequences")
 
 
-def train_forecast(spark: SparkSession, steps: DataFrame, feats, regs=(0.01, 0.1, 1.0)):
-    """One logistic model per target on pooled sequence summaries, chosen on validation log loss."""
-    data = models.pooled_features(steps, feats).cache()
+def train_forecast(sequences: DataFrame, columns=None, regs=(0.01, 0.1, 1.0)):
+    """One logistic model per target on sequence summaries, chosen on validation log loss.
+
+    Returns the summarised rows and the chosen model of each label.
+    """
+    data = cut_lineage(models.sequence_features(sequences, columns), "forecast_features")
     chosen = {}
     for label in TARGETS:
         best = None
@@ -119,33 +123,47 @@ def train_forecast(spark: SparkSession, steps: DataFrame, feats, regs=(0.01, 0.1
             ll = evaluation.binary_metrics(val.withColumn("model", F.lit("m")), groups=["model"]).first()
             loss = ll["log_loss"] if ll else float("inf")
             if best is None or loss < best[0]:
-                best = (loss, reg, m)
-        chosen[label] = best
+                best = (loss, m)
+        chosen[label] = best[1]
     return data, chosen
 
 
 def forecast_scores(data: DataFrame, chosen: dict, model_name: str) -> DataFrame:
-    parts = [models.score(m, data, label, TARGET_NAMES[label]) for label, (_, _, m) in chosen.items()]
+    parts = [models.score(m, data, label, TARGET_NAMES[label]) for label, m in chosen.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("model", F.lit(model_name))
 
 
-def run_next_half_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train, calibrate on validation (isotonic) and report raw and calibrated metrics."""
-    steps, feats = scaled_steps(spark, base_dir)
-    data, chosen = train_forecast(spark, steps, feats)
-    scores = forecast_scores(data, chosen, "pooled_logistic")
-    fitted = calibration.fit_isotonic(scores.where(F.col("split") == "validation"))
-    cal = calibration.apply_isotonic(scores.where(F.col("split") == "test"), fitted)
-    cal = cal.join(scores.where(F.col("split") == "test").select("model", "target", KEY, "label"),
-                   ["model", "target", KEY]).select(
+def fit_next_half(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Train the forecast, store all that later jobs need of it at ``root`` and return its scores.
+
+    Stored are the scaler, the feature names in order, a model per label, the calibrator and
+    the sequences.
+    """
+    built, params = build_sequences(spark, base_dir)
+    sequences = spark.read.parquet(stage.write_version(built, f"{root}/sequences"))
+    data, chosen = train_forecast(sequences)
+    scores = cut_lineage(forecast_scores(data, chosen, "recurrent_logistic"), "forecast_scores")
+    calibrator = calibration.fit_isotonic(scores.where(F.col("split") == "validation"))
+    features = spark.createDataFrame(list(enumerate(params)), "position int, feature string")
+    tables = {"scaler": models.scaler_table(spark, params, "zscore"), "features": features, "calibrator": calibrator}
+    fitted.save_state(spark, root, tables, chosen)
+    return scores
+
+
+def run_next_half_forecast(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Train and store the forecast, calibrate it on validation and report raw and calibrated metrics."""
+    root = root or new_folder(spark, "next_half_forecast")
+    scores = fit_next_half(spark, base_dir, root)
+    test = scores.where(F.col("split") == "test")
+    cal = calibration.apply_isotonic(test, fitted.load_state(spark, root)["calibrator"])
+    cal = cal.join(test.select("model", "target", KEY, "label"), ["model", "target", KEY]).select(
         F.concat(F.col("model"), F.lit("_isotonic")).alias("model"), F.lit("test").alias("split"), "target", KEY,
         "label", F.col("calibrated").alias("prob"))
     both = scores.select("model", "split", "target", KEY, "label", "prob").unionByName(cal)
-    metrics = evaluation.binary_metrics(both).join(evaluation.ranking_auc(both), ["model", "split", "target"], "left")
-    return metrics
+    return evaluation.binary_metrics(both).join(evaluation.ranking_auc(both), ["model", "split", "target"], "left")
 
 
 def run_feature_importance(spark: SparkSession, base_dir: str, trees: int = 160, depth: int = 12) -> DataFrame:
@@ -194,12 +212,11 @@ def run_feature_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = feature_ranking(table, base)
     subsets = {"all_features": base, "top_100": ranked[:100], "top_75": ranked[:75], "top_50": ranked[:50],
                "top_25": ranked[:25], "top_50_context": ranked[:50] + ctx}
-    used = table.where(F.col("split").isin("train", "validation", "test"))
+    built, params = scaled_sequences(table)
+    sequences, place = cut_lineage(built, "sequences"), {c: i for i, c in enumerate(params)}
     results = []
     for name, feats in subsets.items():
-        params = models.fit_standard_scaler(used.where(F.col("split") == "train"), feats)
-        scaled = models.apply_scaler(used.select(KEY, "split", F.col("time").alias("_t"), *feats, *TARGETS), params)
-        data, chosen = train_forecast(spark, scaled, feats, regs=(0.1,))
+        data, chosen = train_forecast(sequences, [place[c] for c in feats], regs=(0.1,))
         scores = forecast_scores(data, chosen, name).where(F.col("split") == "test")
         m = evaluation.binary_metrics(scores).join(evaluation.ranking_auc(scores), ["model", "split", "target"])
         results.append(m.withColumn("features", F.lit(len(feats))))
@@ -209,42 +226,43 @@ def run_feature_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def run_score_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the trained forecast models, reload them and score the stored test sequences."""
-    from pyspark.ml.classification import LogisticRegressionModel
+def run_score_sequences(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Score the stored test sequences at ``root`` with the models stored beside them.
 
-    steps, feats = scaled_steps(spark, base_dir)
-    data, chosen = train_forecast(spark, steps, feats, regs=(0.1,))
-    root = new_folder(spark, "forecast_models")
-    for label, (_, _, m) in chosen.items():
-        m.write().save(f"{root}/{label}")
-    test = data.where(F.col("split") == "test")
-    parts = []
-    for label in TARGETS:
-        m = LogisticRegressionModel.load(f"{root}/{label}")
-        parts.append(models.score(m, test, label, TARGET_NAMES[label]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(KEY, "target", "prob")
+    Nothing is trained if ``root`` names a store; without one, a forecast is trained and stored first.
+    """
+    if root is None:
+        root = new_folder(spark, "next_half_forecast")
+        fit_next_half(spark, base_dir, root)
+    state = fitted.load_state(spark, root)
+    test = models.sequence_features(stage.read_latest(spark, f"{root}/sequences").where(F.col("split") == "test"))
+    parts = [models.score(state[label], test, label, TARGET_NAMES[label]) for label in TARGETS]
+    return parts[0].unionByName(parts[1]).select(KEY, "target", "prob")
 
 
-def run_fitted_state_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit calibrators and thresholds on validation rows, save them, reload, apply to test."""
+def run_fitted_state_store(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Fit on validation rows, store, load again and apply to test rows.
+
+    Stored are calibrators and thresholds of each model, and an ensemble for each target: the
+    models it takes (those that rank validation rows better than chance), their scaler and weights.
+    """
     scores = read_table(spark, base_dir, "match_scores")
     val = scores.where(F.col("split") == "validation")
-    root = new_folder(spark, "fitted_state")
-    calibration.fit_platt(val).write.mode("errorifexists").parquet(f"{root}/platt")
-    calibration.fit_isotonic(val).write.mode("errorifexists").parquet(f"{root}/isotonic")
-    curve = evaluation.threshold_curve(scores)
-    evaluation.best_threshold(curve).write.mode("errorifexists").parquet(f"{root}/thresholds")
-    platt = spark.read.parquet(f"{root}/platt")
-    iso = spark.read.parquet(f"{root}/isotonic")
-    th = spark.read.parquet(f"{root}/thresholds").select("model", "target", F.col("threshold").alias("tuned_threshold"))
+    root = root or new_folder(spark, "fitted_state")
+    tables = {
+        "platt": calibration.fit_platt(val), "isotonic": calibration.fit_isotonic(val),
+        "thresholds": evaluation.best_threshold(evaluation.threshold_curve(scores)),
+    }
+    ensemble, ensemble_tables = ensembles.fit_ensembles(val)
+    fitted.save_state(spark, root, tables | ensemble_tables, ensemble)
+    state = fitted.load_state(spark, root)
+    th = state["thresholds"].select("model", "target", F.col("threshold").alias("tuned_threshold"))
     test = scores.where(F.col("split") == "test")
-    p = calibration.apply_platt(test, platt).withColumnRenamed("calibrated", "platt")
-    i = calibration.apply_isotonic(test, iso).select("model", "target", KEY, F.col("calibrated").alias("isotonic"))
-    return p.join(i, ["model", "target", KEY]).join(th, ["model", "target"], "left")
+    pair = ["model", "target", KEY]
+    p = calibration.apply_platt(test, state["platt"]).withColumnRenamed("calibrated", "platt")
+    i = calibration.apply_isotonic(test, state["isotonic"]).select(*pair, F.col("calibrated").alias("isotonic"))
+    found = p.join(i, pair).join(th, ["model", "target"], "left")
+    return found.join(ensembles.apply_ensembles(test, state), ["target", KEY], "left")
 
 
 def full_match_table(spark: SparkSession, base_dir: str) -> DataFrame:
