@@ -16,19 +16,18 @@ from sportframe.operators.timeline import minute_grid
 
 KEY = "match_id"
 SIDE_MEASURES = ["event", "goal", "attempt", "corner", "foul", "key_pass", "offside"]
-ROLLING = ["home_goal", "away_goal", "home_event", "away_event", "home_attempt", "away_attempt", "home_corner",
-           "away_corner", "home_foul", "away_foul", "home_key_pass", "away_key_pass", "home_offside", "away_offside",
-           "is_yellow", "is_red", "home_xg", "away_xg"]
-MOMENTUM = ["home_attempt", "away_attempt", "home_key_pass", "away_key_pass", "home_corner", "away_corner",
-            "home_xg", "away_xg"]
+# Measures of a minute that are summed over the last five and ten minutes.
+ROLLING = ["home_event", "away_event", "home_attempt", "away_attempt", "home_corner", "away_corner", "home_key_pass", "away_key_pass",
+           "home_offside", "away_offside", "home_xg", "away_xg", "is_yellow", "is_red", "is_fast_break", "event_activity",
+           "events_per_minute", "sort_order_velocity"]
+MOMENTUM = ["event_activity", "home_xg", "away_xg", "home_key_pass", "away_key_pass", "home_corner", "away_corner",
+            "events_per_minute"]
 EPS = 1e-6
 
 
-def minute_level(events: DataFrame, xg: DataFrame, half: int = 45) -> DataFrame:
-    """Events (raw columns) + per-event xg (id_event, xg) -> the 90-minute feature table."""
-    ev = events.where(F.col("time").isNotNull()).join(xg.select("id_event", "id_odsp", "xg").dropDuplicates(
-        ["id_event", "id_odsp"]), ["id_event", "id_odsp"], "left")
-    ev = ev.select(
+def minute_level(events: DataFrame, half: int = 45) -> DataFrame:
+    """Events with their ``xg`` to the 90-minute feature table."""
+    ev = events.where(F.col("time").isNotNull()).select(
         F.col("id_odsp").alias(KEY), "id_event", "side", "event_team",
         F.least(F.greatest(F.col("time"), F.lit(1)), F.lit(90)).alias("t"), "sort_order",
         goal_from_text().alias("goal"), flag(F.col("event_type") == 1).alias("attempt"),
@@ -60,17 +59,19 @@ def minute_level(events: DataFrame, xg: DataFrame, half: int = 45) -> DataFrame:
         0, subset=["home_xg", "away_xg", "sort_order_max", "sort_order_min"])
     m = m.withColumn("home_team", F.coalesce("home_team", F.lit("UnknownHome"))) \
          .withColumn("away_team", F.coalesce("away_team", F.lit("UnknownAway")))
+    m = m.withColumns({
+        "event_activity": F.col("home_event") + F.col("away_event"),
+        "events_per_minute": F.col("event_rows"),
+        "sort_order_velocity": F.greatest(F.col("sort_order_max") - F.col("sort_order_min"), F.lit(0)),
+    })
     w = Window.partitionBy(KEY).orderBy("time")
     cum = w.rowsBetween(Window.unboundedPreceding, 0)
     t = F.col("time")
     lvl1 = [
         F.sum("home_goal").over(cum).alias("home_score"), F.sum("away_goal").over(cum).alias("away_score"),
         (F.lit(90) - t).alias("minutes_remaining"),
-        (F.col("home_event") + F.col("away_event")).alias("event_activity"),
         (F.col("home_xg") - F.col("away_xg")).alias("xg_diff"),
         F.sin(F.lit(2 * math.pi) * t / 90.0).alias("time_sin"), F.cos(F.lit(2 * math.pi) * t / 90.0).alias("time_cos"),
-        F.col("event_rows").alias("events_per_minute"),
-        F.greatest(F.col("sort_order_max") - F.col("sort_order_min"), F.lit(0)).alias("sort_order_velocity"),
     ]
     for s in ("home", "away"):
         for c in ("xg", "attempt", "key_pass", "corner"):

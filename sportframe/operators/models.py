@@ -150,7 +150,14 @@ SHOT_ATTRIBUTES = ("location", "bodypart", "assist_method", "situation", "fast_b
 
 
 def shot_quality(events: DataFrame) -> DataFrame:
-    """Expected-goal score per event from a class-balanced logistic model on attempts.
+    """(id_event, id_odsp, xg) of every event row; see ``with_shot_quality``."""
+    return with_shot_quality(events.select("id_event", KEY, "event_type", "text", *SHOT_ATTRIBUTES)).select("id_event", KEY, "xg")
+
+
+def with_shot_quality(events: DataFrame) -> DataFrame:
+    """Add ``xg``, the expected-goal score by a class-balanced logistic model on attempts.
+
+    Every row keeps its own score, also where event ids repeat with other attributes.
 
     Attributes are one-hot encoded with null as its own category. The objective matches
     sum(w * log loss) + ||beta||^2 / 2 with balanced weights w = n / (2 * class count):
@@ -164,14 +171,14 @@ def shot_quality(events: DataFrame) -> DataFrame:
 
     from sportframe.functions.exprs import goal_from_text
 
-    x = events.select("id_event", KEY, "event_type", *SHOT_ATTRIBUTES, goal_from_text().alias("_goal"))
+    x = events.withColumn("_goal", goal_from_text())
     cats = [F.coalesce(F.col(c).cast("string"), F.lit("null")).alias(f"_c_{c}") for c in SHOT_ATTRIBUTES]
     x = x.select("*", *cats)
     attempts = x.where(F.col("event_type") == 1)
     stats = attempts.agg(F.count("*").alias("n"), F.sum("_goal").alias("pos")).first()
     n, pos = stats["n"], stats["pos"] or 0
     if n == 0 or pos == 0 or pos == n:
-        return x.select("id_event", KEY, F.lit(0.0).alias("xg"))
+        return events.withColumn("xg", F.lit(0.0))
     w = F.when(F.col("_goal") == 1, F.lit(n / (2.0 * pos))).otherwise(F.lit(n / (2.0 * (n - pos))))
     train = attempts.withColumn("_w", w).withColumn("_y", F.col("_goal").cast("double"))
     stages = [StringIndexer(inputCol=f"_c_{c}", outputCol=f"_i_{c}", handleInvalid="keep") for c in SHOT_ATTRIBUTES]
@@ -181,8 +188,8 @@ def shot_quality(events: DataFrame) -> DataFrame:
     stages.append(LogisticRegression(featuresCol="_f", labelCol="_y", weightCol="_w", regParam=1.0 / n,
                                      elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-10))
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(attempts).select("id_event", KEY, F.get(vector_to_array("probability"), 1).alias("xg"))
-    others = x.where(~(F.col("event_type") == 1) | F.col("event_type").isNull()).select("id_event", KEY, F.lit(0.0).alias("xg"))
+    scored = model.transform(attempts).select(*events.columns, F.get(vector_to_array("probability"), 1).alias("xg"))
+    others = events.where(~(F.col("event_type") == 1) | F.col("event_type").isNull()).withColumn("xg", F.lit(0.0))
     return scored.unionByName(others)
 
 

@@ -20,10 +20,11 @@ def run_minute_table_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_stage_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw events against the first-half minute table."""
+    """Raw events against the first-half minute table; skipped are event flags that no side is counted by."""
     before = read_table(spark, base_dir, "match_events")
     after = feature_jobs.run_first_half_minute_table(spark, base_dir)
-    return stage_checks.stage_diff(before, after, skipped=["home_second_yellow_card", "away_second_yellow_card"])
+    flags = [c.removeprefix("is_") for c in mt.event_code_flags(before).columns if c not in before.columns]
+    return stage_checks.stage_diff(before, after, skipped=[f"{s}_{c}" for s in ("home", "away") for c in flags if f"{s}_{c}" not in after.columns])
 
 
 def run_profile_diff(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -148,11 +148,11 @@ def run_event_movement(spark: SparkSession, base_dir: str, stride: int = DEFAULT
     return tr.rank_intensity(event_table(spark, base_dir, stride), tr.EVENT_KEY)
 
 
-def run_possession_summary(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
+def run_possession_summary(spark: SparkSession, base_dir: str, stride: int = 1) -> DataFrame:
     return tr.possession_summary(sampled_geometry(spark, base_dir, stride))
 
 
-def run_rank_intensity(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
+def run_rank_intensity(spark: SparkSession, base_dir: str, stride: int = 1) -> DataFrame:
     pos = possession_table(spark, base_dir, stride)
     return tr.rank_intensity(pos, tr.EVENT_KEY).select("game_id", "event_pos", "possession_id", "intensity")
 
@@ -171,23 +171,23 @@ def run_tracking_possessions(spark: SparkSession, base_dir: str, stride: int = D
     return tr.dangerous_possession(pos)
 
 
-def run_dangerous_possession(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
+def run_dangerous_possession(spark: SparkSession, base_dir: str, stride: int = 1) -> DataFrame:
     return run_tracking_possessions(spark, base_dir, stride).select(
         "game_id", "event_pos", "possession_id", "ball_hoop_dist", "min_player_hoop_dist", "low_shot_clock",
         "players_near_hoop", "intensity", "possession_is_dangerous")
 
 
-def late_game_plays(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
+def late_game_plays(spark: SparkSession, base_dir: str, tracked: bool = True) -> DataFrame:
+    """Labelled plays with scores, and with their movement over every moment if ``tracked``."""
     from sportframe.operators import late_game as lg
 
-    movement = run_event_movement(spark, base_dir, stride)
-    return lg.play_table(merged_plays(spark, base_dir), movement)
+    return lg.play_table(merged_plays(spark, base_dir), run_event_movement(spark, base_dir, stride=1) if tracked else None)
 
 
-def run_checkpoint_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_checkpoint_snapshot(spark: SparkSession, base_dir: str, tracked: bool = True) -> DataFrame:
     from sportframe.operators import late_game as lg
 
-    return lg.checkpoint_snapshot(late_game_plays(spark, base_dir))
+    return lg.checkpoint_snapshot(late_game_plays(spark, base_dir, tracked))
 
 
 def run_play_sequences(spark: SparkSession, base_dir: str, steps: int = 40) -> DataFrame:
@@ -208,7 +208,7 @@ def run_margin_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     from sportframe.operators import late_game as lg
 
     # One row per game, read by the split, the training mean and the test metrics.
-    snap = cut_lineage(run_checkpoint_snapshot(spark, base_dir), "checkpoint_snapshot")
+    snap = cut_lineage(run_checkpoint_snapshot(spark, base_dir, tracked=False), "checkpoint_snapshot")
     j = snap.join(game_split(snap), "game_id").select(
         "game_id", "split", F.col("score_diff_change_after_checkpoint").alias("target"))
     mean = j.where(F.col("split") == "train").agg(F.avg("target")).first()[0]

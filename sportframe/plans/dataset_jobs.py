@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportframe.operators import calibration, ensembles, evaluation, minute_table as mt, models, quality
+from sportframe.operators import calibration, ensembles, evaluation, feature_checks, minute_table as mt, models, quality
 from sportframe.plans import feature_jobs, match_jobs
 from sportframe.session import cut_lineage, new_folder
 from sportframe.sources import fitted, stage
@@ -83,7 +83,7 @@ def run_sequence_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_sequence_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
     table = feature_stage(spark, base_dir)
     feats = mt.feature_columns(table)
-    leaked = [c for c in feats if c in TARGETS or c.startswith("second_half_")]
+    leaked = feature_checks.leaking_features(table, feats, TARGETS)
     seqs = models.pack_sequences(table.select(KEY, "split", F.col("time").alias("_t"), *feats, *TARGETS), feats,
                                  STEPS, order="_t")
     nulls = table.groupBy("split").agg(
@@ -268,8 +268,7 @@ def run_fitted_state_store(spark: SparkSession, base_dir: str, root: str | None
 def full_match_table(spark: SparkSession, base_dir: str) -> DataFrame:
     from sportframe.operators import full_match
 
-    events = read_table(spark, base_dir, "match_events")
-    return full_match.minute_level(events, models.shot_quality(events))
+    return full_match.minute_level(models.with_shot_quality(read_table(spark, base_dir, "match_events")))
 
 
 def run_full_match_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,7 +289,7 @@ def run_sliding_sequences(spark: SparkSession, base_dir: str, steps: int = 10, f
     Each window is labelled with the next-half targets of its match (the labels of its last
     row). By default the features are the momentum and rate measures of the one-shot flow.
     """
-    from sportframe.operators import feature_checks, full_match
+    from sportframe.operators import full_match
 
     t = full_match_table(spark, base_dir).where(F.col("time") <= 45)
     feats = list(features) if features is not None else full_match.MOMENTUM_AND_RATES

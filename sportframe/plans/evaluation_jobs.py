@@ -141,14 +141,18 @@ def run_overfitting_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def half_time_context(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per match: half-time goals, pressure difference, 10-match strength and activity."""
-    from sportframe.plans import match_jobs
+    """Per match: half-time goals, pressure difference, 10-match strength and activity.
+
+    Activity adds up the event proxy of all first-half minutes, the measure the forecast sees.
+    """
+    from sportframe.operators import minute_table
+    from sportframe.plans import feature_jobs, match_jobs
 
     events = read_table(spark, base_dir, "match_events")
     totals = football.first_half_totals(events).select("id_odsp", F.col("pressure_minutes_diff").alias("P"),
                                                        F.col("home_goals").alias("hg"), F.col("away_goals").alias("ag"))
-    clean = football.clean_events(events)
-    activity = clean.where(F.col("time").between(1, 45)).groupBy("id_odsp").agg(F.count("*").alias("activity"))
+    minutes = minute_table.in_match_features(feature_jobs.run_first_half_minute_table(spark, base_dir))
+    activity = minutes.groupBy("id_odsp").agg(F.sum("total_events_proxy").alias("activity"))
     form = match_jobs.run_attach_team_form(spark, base_dir).select("id_odsp", F.col("goals_for_diff_10").alias("S"))
     return totals.join(activity, "id_odsp", "left").join(form, "id_odsp", "left").fillna(0, subset=["activity"])
 

@@ -130,7 +130,7 @@ def test_documents_are_parsed_once(spark, sf_tiny):
     assert plan.count("from_json(ArrayType(StructType(StructField(gameid") + plan.count("from_json(StructField(gameid") <= 1
 
 
-def _possessions_python(base, stride=50):
+def _possessions_python(base, stride=1):
     frames = {}
     for gid, pos, eid, i, m, ents in _moments(base, stride=stride):
         pl = [e for e in ents if not (e[0] == -1 or e[1] == -1)]
