@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sportframe.llm.textcodes import SPACED, byte_words, groups_of, runs
+from sportframe.llm.textcodes import SPACED, byte_words, groups_of, mix, runs
 from sportframe.session import cut_lineage
 
 MOST_EXAMPLES = 20_000
@@ -21,12 +22,18 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def least_shingle(texts: list[str], n: int = 3) -> np.ndarray:
-    """Smallest n-gram hash of each text: near copies mostly have the same one."""
+    """Smallest n-gram hash of each text: near copies mostly have the same one.
+
+    A text of fewer words is one n-gram, so different short texts stay apart.
+    """
     out = np.zeros(len(texts), np.uint64)
     for first, part in runs(texts):
-        grams, at = groups_of(byte_words(part, SPACED), n)
+        words = byte_words(part, SPACED)
+        grams, at = groups_of(words, n)
         least = np.full(len(part), np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, byte_words(part, SPACED).row[at], grams)
+        np.minimum.at(least, words.row[at], grams)
+        for i in np.flatnonzero(np.diff(words.first) < n):
+            least[i] = functools.reduce(lambda total, h: mix(total + h), words.hash[words.first[i] : words.first[i + 1], None], np.zeros(1, np.uint64))[0]
         out[first : first + len(part)] = least
     return out
 

@@ -7,6 +7,7 @@ import pytest
 
 from sportframe.llm.language_id import identify_languages, train_language_model
 from sportframe.llm.quality import score_quality, train_quality
+from sportframe.llm.training import labelled_examples
 from sportframe.llm.toxicity import restore, score_toxicity, train_character_model, train_toxicity
 
 PLAIN = "the river runs past every old stone house while children walk along its quiet green banks and talk about summer".split()
@@ -114,3 +115,10 @@ def test_no_rows_to_learn_from(spark, train, score):
     model = train(none.select("text"), none)
     assert score(none, model).collect() == []
     assert all(0 <= r.score <= 1 for r in score(with_odd_rows(spark, [(1, "a stone")]), model).collect())
+
+
+def test_short_texts_all_reach_training(spark):
+    texts = [f"word{i} w{i % 7}" for i in range(200)] + [f"single{i}" for i in range(50)] + ["twin text", "Twin  TEXT", "", None]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(len(texts))], "doc_id long, toxic int")
+    assert labelled_examples(docs, labels, "toxic").count() == 252
