@@ -110,7 +110,3 @@ def side_split_flags() -> list[tuple[str, str, list[int]]]:
             if split:
                 out.append((source, name, codes))
     return out
-
-
-def all_flags() -> list[tuple[str, str, list[int]]]:
-    return [(s, n, c) for s, book in CODE_BOOKS.items() for n, c, _ in book]

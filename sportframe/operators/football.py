@@ -68,10 +68,6 @@ def pressure_event() -> Column:
     )
 
 
-def first_half_minute() -> Column:
-    return F.col("time")
-
-
 def dense_minute_grid(events: DataFrame, first: int = 1, last: int = 45) -> DataFrame:
     """Every match x minute first..last with event counts per side, zeros filled."""
     ev = clean_events(events)

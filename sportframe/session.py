@@ -29,12 +29,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/sportframe/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared root."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/sportframe/rdd-checkpoints")
-
-
 def cut_lineage(df, purpose: str = "lineage"):
     """Write ``df`` as a Parquet table below the shared root and read it back.
 

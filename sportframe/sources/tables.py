@@ -210,8 +210,3 @@ def read_table(
         keep = list(columns) + ([FILE_PATH, ROW_INDEX] if file_order else [])
         df = df.select(*keep)
     return df
-
-
-def file_order_columns():
-    """Sort keys that reproduce file order: file path, then row index inside the file."""
-    return [F.col(FILE_PATH), F.col(ROW_INDEX)]
