@@ -116,8 +116,7 @@ def score_curve(scores: DataFrame, groups=GROUP) -> DataFrame:
     """Running true and false positives at each distinct probability, highest first."""
     counts = distinct_score_counts(scores, groups)
     running = running_totals(counts, groups, "prob", ["pos", "neg"], descending=True)
-    totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return running.join(totals, list(groups))
+    return running.withColumnsRenamed({"total_pos": "P", "total_neg": "N"})
 
 
 def ranking_auc(scores: DataFrame, groups=GROUP) -> DataFrame:

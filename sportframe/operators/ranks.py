@@ -56,7 +56,7 @@ def hash_bucket(value: Column, bits: int = 10) -> Column:
 def running_totals(
     df: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str], descending: bool = False
 ) -> DataFrame:
-    """Add inclusive and exclusive running sums ``cum_<w>`` and ``prev_<w>`` of each weight.
+    """Add running sums ``cum_<w>``, those before the row ``prev_<w>`` and the group's ``total_<w>`` of each weight.
 
     ``df`` holds one row per (groups, value) with the weights already summed. Its rows are dealt
     to tasks by ranges of (groups, value), so a large group is cut into ranges like any other
@@ -70,11 +70,15 @@ def running_totals(
     inside = Window.partitionBy(*g, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sums = dealt.groupBy(*g, "_range").agg(*[F.sum(w).alias(f"_s_{w}") for w in weights])
-    starts = sums.select(*g, "_range", *[F.coalesce(F.sum(f"_s_{w}").over(before), F.lit(0)).alias(f"_lo_{w}") for w in weights])
+    starts = sums.select(
+        *g, "_range", *[F.coalesce(F.sum(f"_s_{w}").over(before), F.lit(0)).alias(f"_lo_{w}") for w in weights],
+        *[F.sum(f"_s_{w}").over(Window.partitionBy(*g)).alias(f"total_{w}") for w in weights],
+    )
     running = dealt.select("*", *[F.sum(w).over(inside).alias(f"_in_{w}") for w in weights]).join(starts, [*g, "_range"])
     total = {w: F.col(f"_lo_{w}") + F.col(f"_in_{w}") for w in weights}
     return running.select(
-        *df.columns, *[t.alias(f"cum_{w}") for w, t in total.items()], *[(t - F.col(w)).alias(f"prev_{w}") for w, t in total.items()]
+        *df.columns, *[t.alias(f"cum_{w}") for w, t in total.items()], *[(t - F.col(w)).alias(f"prev_{w}") for w, t in total.items()],
+        *[f"total_{w}" for w in weights],
     )
 
 
@@ -88,13 +92,12 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequen
     g = list(groups)
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_c"))
     running = running_totals(counts, g, value, ["_c"])
-    n = running.groupBy(*g).agg(F.max("cum__c").alias("_n"))
     wanted = F.transform(
         F.array(*[F.lit(float(q)) for q in qs]),
-        lambda q: F.struct(q.alias("q"), ((F.col("_n") - 1) * q).alias("h")),
+        lambda q: F.struct(q.alias("q"), ((F.col("total__c") - 1) * q).alias("h")),
     )
     here = lambda rank: (rank >= F.col("prev__c")) & (rank < F.col("cum__c"))  # ranks from 0
-    hits = running.join(n, g).select(
+    hits = running.select(
         *g, value, "prev__c", "cum__c", F.explode(F.filter(wanted, lambda w: here(F.floor(w["h"])) | here(F.ceil(w["h"])))).alias("_w")
     )
     h, v = F.col("_w.h"), F.col(value).cast("double")
