@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sportframe.llm.components import components
@@ -27,6 +27,8 @@ FILTER_BITS = 22
 CELLS = 128  # of a set's outline
 SLICE_ROWS = 1024
 TREE_SETS = 1024  # sets of one prefix tree
+TREE_GRAMS = 1 << 21  # n-grams of all its sets
+STRETCH = 256  # steps of a branch between two looks at its bound
 
 
 def shingle_sets(texts: list[str], n: int) -> Iterator[np.ndarray]:
@@ -258,58 +260,146 @@ class PrefixTree:
         self.longest = self.size.copy()
         for branch, parent, _ in reversed(self.levels[1:]):
             np.maximum.at(self.longest, parent, self.longest[branch])
+        self.member = np.zeros(len(tokens), np.int32)
+        self.held = np.empty(len(self.flat), np.int32)  # overlap up to each step that is walked
 
     def similar(self, tokens: np.ndarray, threshold: int) -> np.ndarray:
-        """Indices of the stored sets with 100 * intersection >= threshold * union."""
+        """Indices of the stored sets with 100 * intersection >= threshold * union.
+
+        Branches are walked a stretch at a time and left once the rest can't reach the
+        threshold; those that leave a path after that point are never looked at.
+        """
         at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
-        member = np.zeros(len(self.tokens), np.int64)
-        member[self.rank[at[self.tokens[at] == tokens]]] = 1
-        held = np.concatenate([[0], np.cumsum(member[self.flat])])  # overlap along all branches
-        begin = self.ends - (self.size - self.start)
-        overlap = np.full(len(self.size), -1)
-        base = np.zeros(len(self.size), np.int64)
+        mine = np.sort(self.rank[at[self.tokens[at] == tokens]])
+        self.member[mine] = 1
         need = threshold / (100 + threshold)
+        offset = self.ends - self.size  # of a path's positions within the steps
+        overlap = np.full(len(self.size), -1)  # of paths walked to their end
+        reach = np.zeros(len(self.size), np.int64)
         for branch, parent, shared in self.levels:
-            inner = parent >= 0
-            live = np.ones(len(branch), bool)
-            live[inner] = overlap[parent[inner]] >= 0
-            branch, parent, shared, inner = branch[live], parent[live], shared[live], inner[live]
-            p = parent[inner]
-            base[branch[inner]] = base[p] + held[begin[p] + shared[inner] - self.start[p]] - held[begin[p]]
-            more = np.minimum(len(tokens) - base[branch], self.longest[branch] - shared)
-            go = branch[base[branch] + more >= need * (len(tokens) + shared + more) - 1e-6]
-            overlap[go] = base[go] + held[self.ends[go]] - held[begin[go]]
+            live = (parent < 0) | (reach[parent] >= shared)
+            go, at, before = branch[live], shared[live], parent[live]
+            have = np.where(before < 0, 0, self.held[offset[before] + at - 1])
+            width = STRETCH
+            while len(go):
+                reach[go] = at
+                done = at == self.size[go]
+                overlap[go[done]] = have[done]
+                step = np.minimum(offset[go] + at, len(self.flat) - 1)
+                left = np.where(done, 0, len(mine) - np.searchsorted(mine, self.flat[step]))
+                more = np.minimum(left, self.longest[go] - at)
+                on = ~done & (have + more >= need * (len(tokens) + at + more) - 1e-6)
+                go, at, have = go[on], at[on], have[on]
+                if not len(go):
+                    break
+                length = np.minimum(width, self.size[go] - at)
+                last = np.cumsum(length)
+                steps = np.repeat(offset[go] + at - last + length, length) + np.arange(last[-1])
+                total = np.cumsum(self.member[self.flat[steps]])
+                earlier = np.concatenate([[0], total[last[:-1] - 1]])
+                self.held[steps] = total + np.repeat(have - earlier, length)
+                at, have = at + length, have + total[last - 1] - earlier
+                width *= 2
+        self.member[mine] = 0
         hit = (overlap >= 0) & (100 * overlap >= threshold * (len(tokens) + self.size - overlap))
         return np.array(self.order)[hit]
 
 
-def _tree_links(key: tuple, table: pa.Table, *, threshold: int) -> pa.Table:
-    """Links between the sets of two blocks of one group, as a spanning forest."""
-    keys, side = table.column("key").to_pylist(), table.column("block").to_numpy()
-    sets = [unpack(b) for b in table.column("tokens").to_pylist()]
-    low, high = key[1].as_py(), key[2].as_py()
-    stored = np.flatnonzero(side == low)
-    asking = np.flatnonzero(side == high)
-    edges: list[tuple[int, int]] = []
-    if len(stored) and len(asking):
-        tree, root = PrefixTree([sets[i] for i in stored]), list(range(len(sets)))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        for q in asking:
+class Forest:
+    """Sets joined by links; ``edges`` keeps the links that joined two parts."""
+
+    def __init__(self, size: int):
+        self.root, self.edges = list(range(size)), []
+
+    def top(self, i: int) -> int:
+        while self.root[i] != i:
+            self.root[i] = self.root[self.root[i]]
+            i = self.root[i]
+        return i
+
+    def link(self, i: int, j: int) -> None:
+        a, b = self.top(i), self.top(j)
+        if a != b:
+            self.root[max(a, b)] = min(a, b)
+            self.edges.append((i, j))
+
+
+def _links_within(key: tuple, table: pa.Table, *, threshold: int) -> pa.Table:
+    """Links that connect the similar sets of a block, as edges (a, b).
+
+    Every block of a group also holds the group's lead. Only sets that are not yet connected
+    with it are looked up in the tree, so a block of copies takes one walk. If the group has
+    more blocks, the sets that stay apart from the lead are returned too, with a null b.
+    """
+    table = table.sort_by([("lead", "descending"), ("key", "ascending")])
+    keys, sets = table["key"].to_pylist(), [unpack(b) for b in table["tokens"].to_pylist()]
+    forest = Forest(len(sets))
+    if len(sets) > 1:
+        tree = PrefixTree(sets)
+        for q in range(len(sets)):
+            if q == 0 or forest.top(q) != forest.top(0):
+                for i in tree.similar(sets[q], threshold):
+                    forest.link(int(i), q)
+    apart = [k for i, k in enumerate(keys) if forest.top(i) != forest.top(0)] if key[2].as_py() > 1 else []
+    a, b = [keys[i] for i, _ in forest.edges] + apart, [keys[j] for _, j in forest.edges] + [None] * len(apart)
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _links_across(table: pa.Table, *, threshold: int) -> pa.Table:
+    """Links between the sets of a block and those that ask for similar ones, as edges (a, b)."""
+    keys, sets = table["key"].to_pylist(), [unpack(b) for b in table["tokens"].to_pylist()]
+    asks = table["asks"].to_numpy()
+    stored, forest = np.flatnonzero(~asks), Forest(len(sets))
+    if len(stored):
+        tree = PrefixTree([sets[i] for i in stored])
+        for q in np.flatnonzero(asks):
             for i in stored[tree.similar(sets[q], threshold)]:
-                a, b = top(int(i)), top(int(q))
-                if a != b:
-                    root[max(a, b)] = min(a, b)
-                    edges.append((int(i), int(q)))
-    return pa.table({"a": pa.array([keys[a] for a, _ in edges], pa.binary()), "b": pa.array([keys[b] for _, b in edges], pa.binary())})
+                forest.link(int(i), int(q))
+    return pa.table({"a": pa.array([keys[i] for i, _ in forest.edges], pa.binary()), "b": pa.array([keys[j] for _, j in forest.edges], pa.binary())})
 
 
-def near_duplicate_groups(docs: DataFrame, n: int = 3, threshold: int = 90, tree_sets: int = TREE_SETS, carry: str | None = None) -> DataFrame:
+def _group_links(members: DataFrame, threshold: int, tree_sets: int, tree_grams: int) -> DataFrame:
+    """Edges (a, b) between keys that connect all similar sets of each group.
+
+    ``members`` has ``group, id, key, tokens``. Groups are dealt to blocks of bounded size. Sets
+    connected with their group's lead, the member whose id names the group, need not meet
+    again; only those apart from it are held against the other blocks.
+    """
+    grams = F.length("tokens") / TOKEN_BYTES
+    blocks = F.ceil(F.greatest(F.count("*") / tree_sets, F.sum(grams) / tree_grams)).cast("int")
+
+    def number(of: str) -> Column:
+        return F.sequence(F.lit(0), F.col(of) - 1)
+
+    def place(of: str) -> Column:
+        return F.pmod(F.xxhash64("key"), F.col(of)).cast("int")
+
+    large = members.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1")
+    dealt = members.join(large, "group", "left").withColumns({"blocks": F.coalesce("blocks", F.lit(1)), "lead": F.col("id") == F.col("group")})
+    within = cut_lineage(
+        dealt.withColumn("block", F.explode(F.when(F.col("lead"), number("blocks")).otherwise(F.array(place("blocks")))))
+        .select("group", "block", "blocks", "lead", "key", "tokens")
+        .groupBy("group", "block", "blocks")
+        .applyInArrow(lambda key, table: _links_within(key, table, threshold=threshold), "a binary, b binary"),
+        "shingles",
+    )
+    apart = dealt.where("blocks > 1").join(within.where("b is null").select(F.col("a").alias("key")), "key", "left_semi")
+    rounds = apart.groupBy("group").agg(blocks.alias("rounds"))
+    asking = apart.join(rounds, "group").withColumns({"block": F.explode(number("blocks")), "round": place("rounds"), "asks": F.lit(True)})
+    stored = dealt.where("blocks > 1").join(rounds, "group").withColumns({"block": place("blocks"), "round": F.explode(number("rounds")), "asks": F.lit(False)})
+    own = ["group", "block", "round", "asks", "key", "tokens"]
+    across = (
+        asking.select(own)
+        .union(stored.select(own))
+        .groupBy("group", "block", "round")
+        .applyInArrow(lambda table: _links_across(table, threshold=threshold), "a binary, b binary")
+    )
+    return within.where("b is not null").union(across)
+
+
+def near_duplicate_groups(
+    docs: DataFrame, n: int = 3, threshold: int = 90, tree_sets: int = TREE_SETS, tree_grams: int = TREE_GRAMS, carry: str | None = None
+) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id, class`` for each row of ``docs`` (doc_id, text).
 
     Rows link when 100 * intersection >= threshold * union of their word n-gram sets, and a
@@ -317,8 +407,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, threshold: int = 90, tree
     words, null included, has an empty set, size 0 and links with nothing; rows with a null
     doc_id count as texts and get the component's id. Repeated rows return once each. ``class``
     tells components apart where ids repeat, and is null for an empty set. Other columns are
-    ignored, but for ``carry``, which stays with its row. Candidate groups of more than ``tree_sets`` different texts are split
-    into blocks, and each pair of blocks is a task of its own.
+    ignored, but for ``carry``, which stays with its row. Candidate groups of more than
+    ``tree_sets`` different texts or ``tree_grams`` n-grams are split into blocks, each a task of its own.
     """
     spark = docs.sparkSession
     own = ["doc_id", *([carry] if carry else [])]
@@ -362,16 +452,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, threshold: int = 90, tree
 
     kept = sets.where("key is not null").select("id", "key", "tokens").mapInArrow(candidates, "id bigint, key binary, tokens binary")
     members = cut_lineage(kept.join(near, "id").groupBy("id", "key").agg(F.first("group").alias("group"), F.first("tokens").alias("tokens")), "shingles")
-    blocks = members.groupBy("group").agg(F.ceil(F.count("*") / tree_sets).cast("int").alias("blocks"))
-    links = (
-        members.join(blocks, "group")
-        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("group", "low", "high", "block", "key", "tokens")
-        .groupBy("group", "low", "high")
-        .applyInArrow(lambda key, table: _tree_links(key, table, threshold=threshold), "a binary, b binary")
-    )
+    links = _group_links(members, threshold, tree_sets, tree_grams)
     rows = cut_lineage(sets.select(*own, "n_shingles", "key"), "shingles")
     drop_written(sets)  # by far the largest table, and all that follows reads the others
     root = components(links)

@@ -59,6 +59,8 @@ def test_groups_equal_all_pairs(spark):
     for blocks in (1024, 8):
         got = near_duplicate_groups(docs, tree_sets=blocks).drop("class").collect()
         assert sorted(map(tuple, got), key=str) == brute(rows)
+    got = near_duplicate_groups(docs, tree_grams=500).drop("class").collect()
+    assert sorted(map(tuple, got), key=str) == brute(rows)
 
 
 def test_empty_table(spark):
@@ -74,3 +76,22 @@ def test_tree_finds_every_similar_set():
     for query in sets:
         want = {i for i, s in enumerate(sets[:50]) if 100 * len(np.intersect1d(s, query)) >= 70 * len(np.union1d(s, query))}
         assert set(tree.similar(query, 70)) == want
+
+
+def test_unrelated_sets_leave_the_tree_early():
+    rng = np.random.default_rng(3)
+    base = rng.choice(1 << 40, 20_000, replace=False)
+    common = np.sort(base)[:4000]  # every set holds these, so all of them meet at the top of the tree
+    sets = [np.union1d(common, rng.choice(1 << 40, 16_000)).astype(np.uint64) for _ in range(60)]
+    tree = PrefixTree(sets)
+
+    def walked(query):
+        tree.held[:] = -1
+        found = set(tree.similar(query, 90))
+        return found, int((tree.held >= 0).sum())
+
+    found, similar = walked(sets[7])
+    assert found == {7}
+    found, unrelated = walked(rng.choice(1 << 40, 20_000).astype(np.uint64))
+    assert not found and unrelated < similar / 10
+    assert similar < len(tree.flat) / 2
