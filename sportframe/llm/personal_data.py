@@ -1,14 +1,14 @@
 """Personal data in texts: by form, and by the phrases that introduce it.
 
 E-mail, IP, card and phone numbers are found by their form. They are the seeds of a bootstrap:
-the labels in front of them ("Member no:") become patterns. A pattern scores by the share of
+the labels ("Member no:") and words ("passport is") in front of them become patterns. A pattern scores by the share of
 its instances that are known, an instance by its best pattern, and so on in turn. Patterns that
 end with a high score reveal identifiers whose form nobody had described.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportframe.llm.spans import SPAN, counted, kept, listed, matches, with_found
@@ -20,7 +20,11 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-LABELLED = r"(?<![\p{L}_])([\p{L}_]{2,}+(?:\x20[\p{L}]{1,12})?)\x20?[:#]\x20?[A-Za-z0-9+(][A-Za-z0-9@.+()_-]*[0-9][A-Za-z0-9@.+()_-]*"
+#: A label with its sign, or two words, and then a value with a digit in it. After words alone
+#: a value has five characters or more: shorter ones are mostly counts, days and hours.
+CUE = r"[\p{L}_]{2,}+(?:\x20[\p{L}]{1,12})?\x20?[:#]|[\p{L}_]++\x20[\p{L}_]++(?=\x20[^\x20\x09-\x0D]{5})"
+VALUE = r"[A-Za-z0-9+(][A-Za-z0-9@.+()_-]*[0-9][A-Za-z0-9@.+()_-]*(?<![@.+(_-])"
+INTRODUCED = rf"(?<![\p{{L}}_])({CUE})\x20?{VALUE}"
 ROUNDS, CONFIDENT, SUPPORT = 3, 0.6, 5
 
 
@@ -73,6 +77,25 @@ def score_patterns(graph: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return belief.groupBy("pattern").agg(F.avg("belief").alias("score"), F.sum("known").alias("support"))
 
 
+def _introduced(rows: DataFrame) -> DataFrame:
+    """``key, start, end, pattern, instance, known`` of each introduced value of each text.
+
+    It is known if it overlaps a span found by form: one that starts no later and ends after
+    its start, or one that starts within it.
+    """
+    values = rows.select("_key", F.explode("_found").alias("m")).select(
+        "_key", F.lower(F.rtrim("m.part")).alias("pattern"), F.ltrim(F.expr("substring(m.hit, length(m.part) + 1)")).alias("instance"), F.col("m.end").alias("end")
+    )
+    values = values.select(F.col("_key").alias("key"), (F.col("end") - F.length("instance")).alias("start"), "end", "pattern", "instance")
+    none = F.lit(None).cast("string")
+    forms = rows.select(F.col("_key").alias("key"), F.explode("base").alias("s")).select("key", "s.start", "s.end", none.alias("pattern"), none.alias("instance"))
+    form, text = F.col("pattern").isNull(), Window.partitionBy("key")
+    before = F.max(F.when(form, F.col("end"))).over(text.orderBy("start")) > F.col("start")
+    inside = F.min(F.when(form, F.col("start"))).over(text.orderBy(F.desc("start"))) < F.col("end")
+    known = F.coalesce(before, F.lit(False)) | F.coalesce(inside, F.lit(False))
+    return values.union(forms).distinct().withColumn("known", known).where(~form)
+
+
 def find_personal_data(docs: DataFrame, confident: float = CONFIDENT, support: int = SUPPORT) -> DataFrame:
     """``base`` and ``spans`` for each row of ``docs``, from its whole ``text``; the text goes.
 
@@ -83,18 +106,12 @@ def find_personal_data(docs: DataFrame, confident: float = CONFIDENT, support: i
     """
     keep = [c for c in docs.columns if c not in ("text", "base", "spans")]
     text = F.col("_text")
-    labelled = text.rlike(r"[:#]\x20?[A-Za-z0-9+(]")
+    digits = text.rlike("[0-9]")
     found = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text")).select(
-        *keep, known_spans(text).alias("base"), matches(text, LABELLED, 1, labelled).alias("_labelled"), F.when(labelled, F.sha2(text, 256)).alias("_key")
+        *keep, known_spans(text).alias("base"), matches(text, INTRODUCED, 1, digits).alias("_found"), F.when(digits, F.sha2(text, 256)).alias("_key")
     )
-    rows = cut_lineage(found, "personal-data")
-    # where the labelled value starts: after the label, its sign and a space at most
-    each = rows.where("_key is not null and size(_labelled) > 0").select(F.col("_key").alias("key"), "base", F.explode("_labelled").alias("m"))
-    value = F.regexp_extract("m.hit", r"[:#]\x20?(.*)$", 1)
-    start = (F.col("m.end") - F.length(value)).alias("start")
-    graph = each.select("key", "base", F.lower("m.part").alias("pattern"), value.alias("instance"), start, F.col("m.end").alias("end"))
-    touches = F.exists("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    graph = cut_lineage(graph.withColumn("known", touches).drop("base").distinct(), "patterns")
+    rows = cut_lineage(found.withColumn("_key", F.when(F.size("_found") > 0, F.col("_key"))), "personal-data")
+    graph = cut_lineage(_introduced(rows.where("_key is not null")), "patterns")
     good = score_patterns(graph).where((F.col("score") >= confident) & (F.col("support") >= support)).select("pattern")
     new = F.struct(F.col("start"), F.lit(len(KINDS)).alias("rank"), F.col("end"), F.lit("contextual").alias("kind")).cast(SPAN)
     unseen = graph.where("not known").join(good, "pattern").select("key", new.alias("span"))

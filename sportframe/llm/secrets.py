@@ -1,7 +1,8 @@
 """Secrets in texts: credentials by their form, and multipart credentials by their company.
 
 An account name, a random-looking string or a service address says little alone. They are
-reported when all three stand close together: their intervals are joined within a scope.
+reported when all three stand close together: their intervals are joined within a scope. An
+access key names its account and service, so beside one a random-looking string is enough.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ SCOPE = 300
 
 
 def link_parts(parts: DataFrame, scope: int) -> DataFrame:
-    """``key, span`` of parts that stand within ``scope`` of both other kinds of parts.
+    """``key, span`` of weak parts that stand within ``scope`` of parts that complete them.
 
     ``parts`` has ``key, span``. Each part looks for others in its own and the neighbouring
     stretches of ``scope`` code points, so a text's parts are never all compared with each other.
@@ -34,11 +35,13 @@ def link_parts(parts: DataFrame, scope: int) -> DataFrame:
     at = F.floor(F.col("span.start") / scope)
     first = F.min("span.start").alias("first"), F.max("span.start").alias("last")
     places = parts.groupBy("key", at.alias("place"), F.col("span.kind").alias("near")).agg(*first)
-    asking = parts.withColumn("place", F.explode(F.array(at - 1, at, at + 1)))
+    asking = parts.where(F.col("span.kind") != "access").withColumn("place", F.explode(F.array(at - 1, at, at + 1)))
     close = (F.col("first") - F.col("span.start")).between(-scope, scope) | (F.col("last") - F.col("span.start")).between(-scope, scope)
     within = close | ((F.col("first") <= F.col("span.start")) & (F.col("last") >= F.col("span.start")))
     joined = asking.join(places, ["key", "place"]).where(within & (F.col("near") != F.col("span.kind")))
-    return joined.groupBy("key", "span").agg(F.count_distinct("near").alias("kinds")).where(F.col("kinds") == len(WEAK) - 1).select("key", "span")
+    near = joined.groupBy("key", "span").agg(F.collect_set("near").alias("near"))
+    beside_access = (F.col("span.kind") == "value") & F.array_contains("near", "access")
+    return near.where(beside_access | (F.size(F.array_remove("near", "access")) == len(WEAK) - 1)).select("key", "span")
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -54,7 +57,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     assigned = F.lit(False)
     for word in ("password", "passwd", "secret", "token", "api_key", "apikey"):
         assigned = assigned | lower.contains(word)
-    weak = text.contains("://") & lower.rlike(WEAK["identifier"])
+    weak = text.contains("AKIA") | (text.contains("://") & lower.rlike(WEAK["identifier"]))
     found = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text")).select(
         *keep,
         matches(text, ASSIGN, 2, assigned).alias("_assign"),
@@ -66,7 +69,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     base = F.concat(
         kept(F.col("_assign"), "assign", 0, lambda m: F.length(m["part"]) >= 8), kept(F.col("_access"), "access", 1), kept(F.col("_hex"), "hex", 2)
     )
-    parts = F.concat(*(kept(F.col(f"_{k}"), k, i + len(KINDS)) for i, k in enumerate(WEAK)))
+    parts = F.concat(kept(F.col("_access"), "access", 1), *(kept(F.col(f"_{k}"), k, i + len(KINDS)) for i, k in enumerate(WEAK)))
     rows = cut_lineage(found.select(*keep, F.array_sort(base).alias("base"), "_key", parts.alias("_parts")), "secrets")
     linked = link_parts(rows.where("_key is not null").select(F.col("_key").alias("key"), F.explode("_parts").alias("span")).distinct(), scope)
     rows = rows.withColumn("spans", F.col("base"))

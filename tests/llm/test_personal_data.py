@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 from sportframe.llm.personal_data import find_personal_data, personal_data_digest
 
@@ -44,6 +45,24 @@ def test_labels_of_known_data_reveal_unseen_identifiers(spark):
     assert {i: v for i, v in got.items() if v} == {20 + i: [f"QX{i}77-Z"] for i in range(3)}
 
 
+def test_words_before_known_data_reveal_unseen_identifiers(spark):
+    # Numbers made up for the test. "since 20190" stands after words that introduce nothing known.
+    texts = [f"Hello, my direct line is +4930{i:07d}, call me." for i in range(20)] + [f"Hello, my direct line is QX{i}77-Z." for i in range(3)]
+    texts += [f"It has been so since 2019{i}." for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "contextual"] for r in find_personal_data(docs).collect()}
+    assert {i: v for i, v in got.items() if v} == {20 + i: [f"QX{i}77-Z"] for i in range(3)}
+
+
+def test_time_does_not_grow_with_the_square_of_matches(spark):
+    n = 50_000
+    text = "é mail: a1@b.org " * n  # made up for the test
+    began = time.monotonic()
+    row = personal_data_digest(find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"))).first()
+    assert row.n_email == n and row.spans.endswith(f"email:{17 * (n - 1) + 8}:{17 * n - 1}")
+    assert time.monotonic() - began < 60
+
+
 def test_long_labels_reveal_identifiers(spark):
     # Numbers made up for the test.
     texts = [f"Sozialversicherungsnummer: +4930{i:07d} und mehr" for i in range(20)] + ["Sozialversicherungsnummer: QX577-Z"]
