@@ -21,7 +21,13 @@ REDACTED = "[secret]"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in the language where it is null."""
+    """Drop documents without a recognisable language; fill in the language where it is null.
+
+    Null texts and those without a letter have none. If no document with letters names its
+    language, there is nothing to recognise languages by and all documents stay as they are.
+    """
+    if docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
+        return docs
     found = identify_languages(docs, train_language_model(docs))
     lang = F.coalesce("lang", "lang_pred").alias("lang")
     return found.where("lang_pred <> 'und' and score >= 0.5").select(*(lang if c == "lang" else c for c in docs.columns))
