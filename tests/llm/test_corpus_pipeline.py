@@ -39,3 +39,9 @@ def test_near_copies_with_two_changed_words_go(spark):
     rows = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
+def test_documents_stay_if_none_names_its_language(spark):
+    rows = [(1, "the house by the river", None), (2, None, None), (3, "12", "en")]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2, 3]
