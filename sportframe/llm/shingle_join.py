@@ -27,7 +27,7 @@ FILTER_BITS = 22
 CELLS = 128  # of a set's outline
 SLICE_ROWS = 1024
 TREE_SETS = 1024  # sets of one prefix tree
-TREE_GRAMS = 1 << 21  # n-grams of all its sets
+TREE_GRAMS = 1 << 27  # n-grams of all its sets; unrelated long texts may share a group, and smaller blocks move them more often
 STRETCH = 256  # steps of a branch between two looks at its bound
 
 
