@@ -2,7 +2,8 @@
 
 The join is exact. Two sets can only be similar if few n-grams differ, so when the n-grams
 are dealt to more parts than may differ, some part is the same in both. Equal parts gather
-the sets that may be similar into small groups. Outlines of the sets, counts of n-grams by hash, show
+the sets that may be similar into small groups; each set leaves out the parts that most others
+share, so passages that stand in many texts don't bring unrelated ones together. Outlines of the sets, counts of n-grams by hash, show
 which of them differ too much, and only the sets that are left move. Within a group the
 sets lie in a prefix tree in one global order; a set walks the tree once, sharing the overlap
 of common prefixes and leaving subtrees whose remaining length cannot reach the threshold.
@@ -15,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportframe.llm.components import components
@@ -27,7 +28,7 @@ FILTER_BITS = 22
 CELLS = 128  # of a set's outline
 SLICE_ROWS = 1024
 TREE_SETS = 1024  # sets of one prefix tree
-TREE_GRAMS = 1 << 27  # n-grams of all its sets; unrelated long texts may share a group, and smaller blocks move them more often
+TREE_GRAMS = 1 << 22  # n-grams of all its sets
 STRETCH = 256  # steps of a branch between two looks at its bound
 
 
@@ -97,13 +98,13 @@ def size_levels(threshold: float) -> np.ndarray:
 
 
 def part_signatures(tokens: np.ndarray, threshold: float, levels: np.ndarray) -> np.ndarray:
-    """Hashes of parts of a set; two different similar sets have at least one in common.
+    """Hashes of parts of a set, each with the number of parts its set may yet leave out.
 
-    With D n-grams at most that may differ and D + 1 + e parts, e + 1 parts agree. A set
-    leaves out its e parts of lowest rank (fewest n-grams first). The highest-ranked part
-    that agrees has e agreeing parts below it in both sets, so neither leaves it out.
+    With D n-grams at most that may differ and D + 1 + 2e parts, 2e + 1 parts of two similar
+    sets agree. A set leaves out its e parts of lowest rank (fewest n-grams first). Of the parts
+    that agree, at most the e lowest go, so e + 1 are left in both sets.
     """
-    n, out = len(tokens), []
+    n, out = len(tokens), [np.zeros((2, 0), np.uint64)]
     own = int(np.searchsorted(levels, n, "right")) - 1
     for level in (own, own + 1):
         if level > own and int(n / threshold + 1e-9) < levels[level]:
@@ -112,7 +113,7 @@ def part_signatures(tokens: np.ndarray, threshold: float, levels: np.ndarray) ->
         if not differ:
             continue  # only equal sets are similar
         spare = differ // 4
-        parts = differ + 1 + spare
+        parts = differ + 1 + 2 * spare
         part = (mix(tokens + np.uint64(level)) % np.uint64(parts)).astype(np.int64)
         count = np.bincount(part, minlength=parts)
         order = np.argsort(part, kind="stable")
@@ -120,24 +121,30 @@ def part_signatures(tokens: np.ndarray, threshold: float, levels: np.ndarray) ->
         total = np.zeros(parts, np.uint64)
         total[filled] = np.add.reduceat(mix(tokens[order] ^ np.uint64(0x5851F42D4C957F2D)), (np.cumsum(count) - count)[filled])
         signature = mix(total + mix(np.arange(parts, dtype=np.uint64) + np.uint64(level << 32)))
-        out.append(signature[np.lexsort((signature, count))[spare:]])
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        kept = signature[np.lexsort((signature, count))[spare:]]
+        out.append(np.stack([kept, np.full(len(kept), spare, np.uint64)]))
+    return np.concatenate(out, axis=1)
 
 
 def _signatures(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     levels = size_levels(threshold)
+
+    def rows(found: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+        signature, spare = np.concatenate(found, axis=1).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(signature), pa.array(np.concatenate(ids)), pa.array(spare)], ["signature", "id", "spare"])
+
     for batch in batches:
         found, ids, total = [], [], 0
         own, at = np.unique(batch.column("id").to_numpy(), return_index=True)
         for i, blob in zip(own, batch.column("tokens").take(pa.array(at)).to_pylist(), strict=True):
             found.append(part_signatures(unpack(blob), threshold, levels))
-            ids.append(np.full(len(found[-1]), i))
-            total += len(found[-1])
+            ids.append(np.full(found[-1].shape[1], i))
+            total += len(ids[-1])
             if total > 1 << 18:
-                yield _pairs(np.concatenate(found).view(np.int64), np.concatenate(ids), "signature", "id")
+                yield rows(found, ids)
                 found, ids, total = [], [], 0
         if total:
-            yield _pairs(np.concatenate(found).view(np.int64), np.concatenate(ids), "signature", "id")
+            yield rows(found, ids)
 
 
 def _pairs(a: np.ndarray, b: np.ndarray, *names: str) -> pa.RecordBatch:
@@ -145,7 +152,7 @@ def _pairs(a: np.ndarray, b: np.ndarray, *names: str) -> pa.RecordBatch:
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted (signature, id) rows, the distinct ones whose signature has several ids."""
+    """Of rows sorted by (signature, id), the distinct ones whose signature has several ids."""
     last, waiting = (None, None), None  # the row before, and it again if it is alone so far
     for batch in batches:
         sign, ids = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
@@ -153,16 +160,27 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new[1:] = (sign[1:] != sign[:-1]) | (ids[1:] != ids[:-1])
         if len(sign):
             new[0] = (sign[0], ids[0]) != last
-        sign, ids = sign[new], ids[new]
+        batch, sign, ids = batch.filter(pa.array(new)), sign[new], ids[new]
         if not len(sign):
             continue
         same = np.concatenate([[sign[0] == last[0]], sign[1:] == sign[:-1]])
         keep = same | np.append(same[1:], False)
-        if same[0] and waiting:
-            yield _pairs(np.array([waiting[0]]), np.array([waiting[1]]), "signature", "id")
+        if same[0] and waiting is not None:
+            yield waiting
         last = (sign[-1], ids[-1])
-        waiting = None if keep[-1] else last
-        yield _pairs(sign[keep], ids[keep], "signature", "id")
+        waiting = None if keep[-1] else batch.slice(len(sign) - 1)
+        yield batch.filter(pa.array(keep))
+
+
+def _rarest(shared: DataFrame) -> DataFrame:
+    """Leave out the ``spare`` most widespread signatures of each set.
+
+    All sets rank signatures alike and similar ones share more than ``spare``, so the rarest
+    that both have stays in both. A text that shares only some passages keeps none of theirs.
+    """
+    spread = shared.groupBy("signature").agg(F.count("*").alias("sets"))
+    place = F.row_number().over(Window.partitionBy("id", "spare").orderBy(F.desc("sets"), "signature"))
+    return shared.join(spread, "signature").withColumn("place", place).where("place > spare").select("signature", "id")
 
 
 def _close(one: np.ndarray, size: int, outlines: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
@@ -418,15 +436,15 @@ def near_duplicate_groups(
     shared = cut_lineage(
         sets.where("id is not null")
         .select("id", "tokens")
-        .mapInArrow(partial(_signatures, threshold=threshold / 100), "signature bigint, id bigint")
+        .mapInArrow(partial(_signatures, threshold=threshold / 100), "signature bigint, id bigint, spare bigint")
         .repartition("signature")
         .sortWithinPartitions("signature", "id")
-        .mapInArrow(_shared, "signature bigint, id bigint"),
+        .mapInArrow(_shared, "signature bigint, id bigint, spare bigint"),
         "shingles",
     )
     outlines = sets.where("key is not null").select("id", "key", "n_shingles", "outline")
     edges = (
-        shared.join(outlines.groupBy("id", "key", "n_shingles").agg(F.first("outline").alias("outline")), "id")
+        _rarest(shared).join(outlines.groupBy("id", "key", "n_shingles").agg(F.first("outline").alias("outline")), "id")
         .select("signature", "id", "n_shingles", "outline")
         .repartition("signature")
         .sortWithinPartitions("signature", "id")
