@@ -302,12 +302,12 @@ def order_consistency(events: DataFrame, key: str = "id_odsp") -> DataFrame:
     )
 
 
-def range_violations(events: DataFrame) -> DataFrame:
-    """Counts of impossible values. Null fails membership rules and passes range rules."""
+def range_rules() -> dict[str, Column]:
+    """Tests for impossible values by name. Null fails membership rules and passes range rules."""
     def not_in(c, values):
         return F.col(c).isNull() | ~F.col(c).isin(values)
 
-    rules = {
+    return {
         "time_out_of_range": F.col("time").isNotNull() & ~F.col("time").between(0, 130),
         "side_invalid": not_in("side", [1, 2]),
         "goal_negative": F.col("is_goal").isNotNull() & (F.col("is_goal") < 0),
@@ -315,6 +315,11 @@ def range_violations(events: DataFrame) -> DataFrame:
         "goal_not_binary": not_in("is_goal", [0, 1]),
         "fast_break_not_binary": not_in("fast_break", [0, 1]),
     }
+
+
+def range_violations(events: DataFrame) -> DataFrame:
+    """Counts of impossible values in the event log by rule."""
+    rules = range_rules()
     a = events.agg(F.count("*").alias("_rows"), *[F.count(F.when(r, 1)).alias(n) for n, r in rules.items()])
     pairs = ", ".join(f"'{n}', cast({n} as bigint)" for n in rules)
     long = a.select("_rows", F.expr(f"stack({len(rules)}, {pairs}) as (rule, violations)"))
@@ -322,6 +327,28 @@ def range_violations(events: DataFrame) -> DataFrame:
                        F.try_divide(F.col("violations").cast("double"), F.col("_rows")).alias("rate"))
 
 
+def broken_rules(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Distinct event rows with ``rules``, the names of those each breaks, and its ``copies``.
+
+    The rules are those of ``range_rules`` and ``unknown_match``, for events of no known match.
+    ``rules`` is empty for clean rows.
+    """
+    rows = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    known = matches.select("id_odsp", F.lit(True).alias("_known")).distinct()
+    rules = range_rules() | {"unknown_match": F.col("_known").isNull()}
+    names = F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
+    return rows.join(known, "id_odsp", "left").select(*events.columns, names.alias("rules"), "copies")
+
+
+def quarantine_report(marked: DataFrame) -> DataFrame:
+    """Rows read, repeats among them, clean rows and distinct rows that break each rule, as (measure, rows)."""
+    totals = marked.agg(F.sum("copies").alias("rows_read"), F.sum(F.col("copies") - 1).alias("repeats"), F.count(F.when(F.col("rules") == "", 1)).alias("clean_rows"))
+    totals = totals.select(F.expr("stack(3, 'rows_read', rows_read, 'repeats', repeats, 'clean_rows', clean_rows) as (measure, rows)"))
+    counted = marked.where("rules <> ''").select(F.explode(F.split("rules", ",")).alias("measure")).groupBy("measure").agg(F.count("*").alias("rows"))
+    names = marked.sparkSession.createDataFrame([(name,) for name in (*range_rules(), "unknown_match")], "measure string")
+    return totals.union(names.join(counted, "measure", "left")).fillna(0, ["rows"])
+
+
 def binary_validation(events: DataFrame, flags: Sequence[str], key: str = "id_odsp") -> DataFrame:
     """Per 0/1 flag: present, binary, distinct values, nulls, positive rows and matches."""
     spark = events.sparkSession

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportframe.operators import basketball as bb
+from sportframe.operators import basketball as bb, players
 from sportframe.operators import tracking as tr
 from sportframe.session import cut_lineage, new_folder
 from sportframe.sources import stage
@@ -144,6 +144,38 @@ def run_matched_tracking_dataset(spark: SparkSession, base_dir: str, out_dir: st
     return spark.read.parquet(stage.write_version(rows, f"{out_dir}/events"))
 
 
+def _reported_moments(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All documents and their valid moments; the report of the files is written below ``out_dir``."""
+    parsed, keys = parsed_docs(spark, base_dir), ("file_name", "game_id")
+    stage.write_version(trk.file_report(parsed), f"{out_dir}/files")
+    return parsed, trk.valid_moments(trk.raw_moments(parsed, keys=keys), keys)
+
+
+def run_player_workload(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distance, time and speed of each player by document; unreadable documents are reported below ``out_dir``."""
+    _, moments = _reported_moments(spark, base_dir, out_dir or new_folder(spark, "player_workload"))
+    return players.player_workload(moments)
+
+
+def run_shot_defence(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How closely each charted shot was guarded.
+
+    Below ``out_dir`` lie the shots, a report of the tracking files and one of the shots by game:
+    how many there are and how many were found in the tracking data.
+    """
+    out_dir = out_dir or new_folder(spark, "shot_defence")
+    parsed, moments = _reported_moments(spark, base_dir, out_dir)
+    guarded = players.shot_defence(_shots(spark, base_dir), moments, parsed.where("readable").select("game_id"))
+    written = spark.read.parquet(stage.write_version(guarded, f"{out_dir}/shots"))
+    found = written.groupBy("game_id").agg(F.count("*").alias("shots"), F.count("moment_clock").alias("found"))
+    stage.write_version(found, f"{out_dir}/games")
+    return written
+
+
+def run_game_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bb.game_flow(_plays(spark, base_dir))
+
+
 def run_event_movement(spark: SparkSession, base_dir: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
     return tr.rank_intensity(event_table(spark, base_dir, stride), tr.EVENT_KEY)
 

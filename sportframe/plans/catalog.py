@@ -133,4 +133,10 @@ JOBS = {
     "experiment_comparison": ej.run_experiment_comparison,
     "goal_reconciliation": mj.run_goal_reconciliation,
     "calibration_report": ej.run_calibration_report,
+    "game_flow": bj.run_game_flow,
+    "player_workload": bj.run_player_workload,
+    "shot_defence": bj.run_shot_defence,
+    "event_quarantine": sj.run_event_quarantine,
+    "feature_drift": fj.run_feature_drift,
+    "window_length_comparison": dj.run_window_length_comparison,
 }

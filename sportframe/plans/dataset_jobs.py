@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,14 +219,31 @@ def run_feature_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
     sequences, place = cut_lineage(built, "sequences"), {c: i for i, c in enumerate(params)}
     results = []
     for name, feats in subsets.items():
-        data, chosen = train_forecast(sequences, [place[c] for c in feats], regs=(0.1,))
-        scores = forecast_scores(data, chosen, name).where(F.col("split") == "test")
-        m = evaluation.binary_metrics(scores).join(evaluation.ranking_auc(scores), ["model", "split", "target"])
-        results.append(m.withColumn("features", F.lit(len(feats))))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        metrics = _test_metrics(sequences, name, [place[c] for c in feats])
+        results.append(metrics.withColumn("features", F.lit(len(feats))))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _test_metrics(sequences: DataFrame, name: str, columns=None) -> DataFrame:
+    """Train the forecast on the sequences and return its test metrics under ``name``."""
+    data, chosen = train_forecast(sequences, columns, regs=(0.1,))
+    scores = forecast_scores(data, chosen, name).where(F.col("split") == "test")
+    return evaluation.binary_metrics(scores).join(evaluation.ranking_auc(scores), ["model", "split", "target"])
+
+
+def compare_windows(sequences: DataFrame, windows: Sequence[int] = (10, 20, 30, 40)) -> DataFrame:
+    """Test metrics of the forecast when it sees only the first minutes of each match.
+
+    Each window trains a model of its own on the same matches, so the metrics tell how early
+    in a match a forecast is worth making.
+    """
+    seen = {n: sequences.withColumn("sequence", F.slice("sequence", 1, n)) for n in windows}
+    return reduce(DataFrame.unionByName, [_test_metrics(s, f"first_{n}").withColumn("minutes", F.lit(n)) for n, s in seen.items()])
+
+
+def run_window_length_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare forecasts made after 10, 20, 30 and 40 minutes."""
+    return compare_windows(cut_lineage(build_sequences(spark, base_dir)[0], "sequences"))
 
 
 def run_score_sequences(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

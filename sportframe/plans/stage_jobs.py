@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sportframe.operators import quality
 from sportframe.session import cut_lineage, drop_written, new_folder
 from sportframe.sources import play_files, stage
 from sportframe.sources.tables import FILE_PATH, ROW_INDEX, read_table
 
 STAGE_COLUMNS = ["id_odsp", "id_event", "sort_order", "time", "side", "event_type", "event_type2", "is_goal",
                  "text", "player"]
+QUARANTINE_COLUMNS = ["id_event", "id_odsp", "sort_order", "time", "side", "is_goal", "fast_break", "rules", "copies"]
 PLAY_COLUMNS = ["source_file", "game_id", "EVENTNUM", "EVENTMSGTYPE", "PERIOD", *play_files.TEXTS]
 UPSERT_COLUMNS = ["id_event", "id_odsp", "sort_order", "time", "side", "event_type", "is_goal", "text"]
 
@@ -43,6 +45,21 @@ def run_load_match_events(spark: SparkSession, base_dir: str, out_dir: str | Non
     return written.select(*STAGE_COLUMNS)
 
 
+def run_event_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the event log into clean rows and those that break a rule; return the latter.
+
+    Each run writes new versions of ``clean``, ``quarantine`` and ``report`` below ``out_dir``.
+    """
+    events = read_table(spark, base_dir, "match_events")
+    marked = cut_lineage(quality.broken_rules(events, read_table(spark, base_dir, "match_info")), "event_quarantine")
+    out_dir = out_dir or new_folder(spark, "event_quarantine")
+    stage.write_version(marked.where("rules = ''").select(*events.columns), f"{out_dir}/clean")
+    aside = stage.write_version(marked.where("rules <> ''"), f"{out_dir}/quarantine")
+    stage.write_version(quality.quarantine_report(marked), f"{out_dir}/report")
+    drop_written(marked)
+    return spark.read.parquet(aside).select(*QUARANTINE_COLUMNS)
+
+
 def run_load_play_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw play-by-play files into one typed play table, read back from storage.
 

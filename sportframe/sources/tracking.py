@@ -102,18 +102,19 @@ def valid_moments(moments: DataFrame, keys: tuple[str, ...] = ("game_id",)) -> D
     return x.select(
         *keys, "event_pos", "event_id", "raw_moments", "moment_index",
         _slot(0).try_cast("double").cast("int").alias("period"),
+        _slot(1).try_cast("double").alias("instant"),
         _slot(2).try_cast("double").alias("game_clock"),
         _slot(3).try_cast("double").alias("shot_clock"),
         F.coalesce(ents, F.array().cast("array<array<double>>")).alias("ents"),
     )
 
 
-def _is_ball(e):
+def is_ball(e):
     return (F.get(e, 0) == -1) | (F.get(e, 1) == -1)
 
 
 def frames(valid: DataFrame) -> DataFrame:
-    balls = F.filter("ents", _is_ball)
+    balls = F.filter("ents", is_ball)
     ball = F.try_element_at(balls, F.lit(-1))
     has_ball = F.size(balls) > 0
     return valid.select(
@@ -138,10 +139,10 @@ def _hoop_dist(x, y):
 
 def geometry(valid: DataFrame, keys: tuple[str, ...] = ("game_id",)) -> DataFrame:
     """Per moment with players: spacing, spreads, hoop proximity and the shot clock flag."""
-    players = F.filter("ents", lambda e: ~_is_ball(e))
+    players = F.filter("ents", lambda e: ~is_ball(e))
     x = valid.select(
         *keys, "event_pos", "event_id", "raw_moments", "moment_index", "period", "game_clock",
-        "shot_clock", players.alias("pl"), F.try_element_at(F.filter("ents", _is_ball), F.lit(-1)).alias("ball"),
+        "shot_clock", players.alias("pl"), F.try_element_at(F.filter("ents", is_ball), F.lit(-1)).alias("ball"),
     ).where(F.size("pl") > 0)
     n = F.size("pl").cast("double")
     d = F.transform("pl", lambda e: _dist(F.get(e, 2), F.get(e, 3), *CENTRE))
