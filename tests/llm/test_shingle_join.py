@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from sportframe.llm.shingle_join import PrefixTree, near_duplicate_groups
+from sportframe.llm.shingle_join import PrefixTree, _rarest, near_duplicate_groups
 
 
 def brute(rows, n=3, threshold=90):
@@ -95,3 +95,10 @@ def test_unrelated_sets_leave_the_tree_early():
     found, unrelated = walked(rng.choice(1 << 40, 20_000).astype(np.uint64))
     assert not found and unrelated < similar / 10
     assert similar < len(tree.flat) / 2
+
+
+def test_widespread_signatures_are_left_out_first(spark):
+    # Sets 0 and 1 share five signatures, two of them with all others; each may leave out two.
+    rows = [(s, i, 2) for i in (0, 1) for s in range(5)] + [(s, i, 2) for i in range(2, 9) for s in (0, 1)]
+    left = _rarest(spark.createDataFrame(rows, "signature bigint, id bigint, spare bigint"))
+    assert sorted(map(tuple, left.collect())) == [(s, i) for s in (2, 3, 4) for i in (0, 1)]
