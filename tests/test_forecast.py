@@ -1,7 +1,10 @@
 """The next-half forecast: order of minutes, stored state and scoring without training."""
 
+import glob
 import random
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +76,28 @@ def test_the_ensemble_ranks_better_than_its_models_do_on_average(spark, sf_small
     for r in evaluation.ranking_auc(one, ["target"]).collect():
         own = [v for (t, _), v in raw.items() if t == r.target and v is not None]
         assert r.roc_auc >= sum(own) / len(own)
+
+
+def test_stored_sequences_are_read_a_few_at_a_time(spark, tmp_path):
+    """Readers hold a whole row group, and a match has thousands of values."""
+    rows = spark.range(1000).selectExpr("id", "array_repeat(array_repeat(float(id), 3), 45) as sequence").coalesce(1)
+    path = dj.stage.write_version(rows, f"{tmp_path}/sequences", **models.SEQUENCE_FILES)
+    groups = [pq.ParquetFile(f).metadata for f in glob.glob(f"{path}/*.parquet")]
+    assert max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) <= models.SEQUENCE_ROWS
+    assert spark.read.parquet(path).where("sequence[44][2] = id").count() == 1000
+
+
+def test_scaler_and_correlations_skip_nulls_and_know_constants(spark):
+    rng = random.Random(5)
+    rows = [(1e6 + rng.random(), None if i % 7 == 0 else i * 0.3, 0.1, None, i % 2, None if i % 5 == 0 else i) for i in range(500)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, y int, z int").repartition(7)
+    got = models.fit_standard_scaler(df, ["a", "b", "c", "d"])
+    for i, name in enumerate("ab"):
+        values = [r[i] for r in rows if r[i] is not None]
+        assert got[name] == (pytest.approx(np.mean(values)), pytest.approx(np.std(values)))
+    assert got["c"] == (0.1, 1.0) and got["d"] == (0.0, 1.0)
+    r = {(x.feature, x.target): x.r for x in models.target_correlations(df, ["a", "b", "c", "d"], ["y", "z"], top=0).collect()}
+    assert r.pop(("c", "y")) is r.pop(("c", "z")) is r.pop(("d", "y")) is r.pop(("d", "z")) is None
+    for (f, t), value in r.items():
+        pairs = np.array([(x["abcd".index(f)], x[4 + "yz".index(t)]) for x in rows if None not in (x["abcd".index(f)], x[4 + "yz".index(t)])])
+        assert value == pytest.approx(np.corrcoef(pairs.T)[0, 1], abs=1e-9)
