@@ -40,9 +40,15 @@ def current_state(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     return best.select(*keys, "_r.*")
 
 
-def event_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over a table folder, or over a single-file table in its parent folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def event_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over a table folder, or over a single-file table in its parent folder.
+
+    A batch takes all files that have arrived unless ``files_per_batch`` bounds them. Every batch
+    passes over all state partitions, so small batches make a long backlog slow.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, _, name = path.rstrip("/").rpartition("/")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
     single = [r["path"] for r in files.limit(2).collect()]

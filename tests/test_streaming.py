@@ -103,3 +103,12 @@ def test_state_tells_rows_apart_by_all_columns(spark):
     rows = [("m", "a", None, 1), ("m", None, "a", 1), ("m", "a", None, 1), ("n", "a", None, 1), ("m", "a", None, None)]
     df = spark.createDataFrame(rows, "k string, x string, y string, z int")
     assert live.first_copies(df, "k", "z").count() == 4
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, tmp_path):
+    for i in range(5):
+        _arriving(spark, f"{tmp_path}/match_events.parquet", [_event("m", i + 1)])
+    stream = live.event_stream(spark, f"{tmp_path}/match_events.parquet", MATCH_EVENTS_SCHEMA)
+    live.run_to_end(live.minute_counts(stream), f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+    assert len(os.listdir(f"{tmp_path}/sink")) == 1
+    assert live.current_state(spark, f"{tmp_path}/sink", ["id_odsp", "minute"]).count() == 5
