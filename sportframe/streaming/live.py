@@ -1,6 +1,6 @@
 """Live state from event streams with exactly-once results after restarts.
 
-Each query reads a table as a file stream, removes exact repeats by digests kept in streaming
+Each query reads a table as a file stream, tells exact repeats by digests kept in streaming
 state, keeps running aggregates in the state store and emits updated keys per micro-batch. A
 ``foreachBatch`` sink writes every batch to its own folder named by batch id, so a batch
 replayed after a failure overwrites itself instead of adding rows; the current state is
@@ -10,7 +10,7 @@ counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,13 +57,27 @@ def event_stream(spark: SparkSession, path: str, schema: StructType, files_per_b
     return reader.parquet(path)
 
 
-def first_copies(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """The named columns of each different row once, however late its repeats arrive.
+def digested(rows: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of each row with ``_digest``, 128 bits for the whole row, so no long text stays in state.
 
-    State keeps the key and a digest of the whole row, so no long text stays in it.
+    A hash passes over nulls, so it also takes which columns are null.
     """
-    digest = F.unhex(F.md5(F.to_json(F.struct("*"))))
-    return rows.select(key, *columns, digest.alias("_digest")).dropDuplicates([key, "_digest"]).drop("_digest")
+    parts = [p for c in rows.columns for p in (F.col(c), F.col(c).isNull())]
+    return rows.select(*columns, F.struct(*[F.xxhash64(F.lit(i), *parts).alias(f"h{i}") for i in (1, 2)]).alias("_digest"))
+
+
+def first_copies(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The named columns of each different row once, however late its repeats arrive."""
+    return digested(rows, key, *columns).dropDuplicates([key, "_digest"]).drop("_digest")
+
+
+def scoring_side() -> Column:
+    """The side that scored, null if the event is no goal of either side."""
+    return F.when((F.col("is_goal") == 1) & F.col("side").isin(1, 2), F.col("side"))
+
+
+def goals_of(rows: str, side: int) -> Column:
+    return F.size(F.filter(rows, lambda r: r["goal"] == side)).cast("bigint")
 
 
 def minute_counts(events: DataFrame, last: int = 90) -> DataFrame:
@@ -79,14 +93,15 @@ def minute_counts(events: DataFrame, last: int = 90) -> DataFrame:
 
 
 def match_score(events: DataFrame) -> DataFrame:
-    """Per match: goals per side so far and the minute of the latest goal."""
-    d = first_copies(events, "id_odsp", "time", "side", "is_goal")
-    goal = F.col("is_goal") == 1
-    return d.groupBy("id_odsp").agg(
-        F.count(F.when(goal & (F.col("side") == 1), 1)).alias("home_goals"),
-        F.count(F.when(goal & (F.col("side") == 2), 1)).alias("away_goals"),
-        F.max(F.when(goal & F.col("side").isin(1, 2), F.col("time"))).alias("last_goal_minute"),
-    )
+    """Per match: goals per side so far and the minute of the latest goal, repeats once.
+
+    State has one entry per match: its different goals.
+    """
+    d = digested(events, "id_odsp", "time", "side", "is_goal")
+    goal = F.when(scoring_side().isNotNull(), F.struct("_digest", scoring_side().alias("goal"), "time"))
+    return d.groupBy("id_odsp").agg(F.collect_set(goal).alias("_goals")).select(
+        "id_odsp", goals_of("_goals", 1).alias("home_goals"), goals_of("_goals", 2).alias("away_goals"),
+        F.array_max(F.transform("_goals", lambda g: g["time"])).alias("last_goal_minute"))
 
 
 def game_scores(plays: DataFrame) -> DataFrame:

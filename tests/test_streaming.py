@@ -4,6 +4,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sportframe.plans.streaming_jobs import run_live_half_time_forecast
@@ -112,3 +113,15 @@ def test_a_backlog_of_many_files_is_one_batch(spark, tmp_path):
     live.run_to_end(live.minute_counts(stream), f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
     assert len(os.listdir(f"{tmp_path}/sink")) == 1
     assert live.current_state(spark, f"{tmp_path}/sink", ["id_odsp", "minute"]).count() == 5
+
+
+@pytest.mark.parametrize(("query", "entries"), [(live.match_score, 2)])
+def test_state_does_not_grow_with_the_events_of_a_key(spark, tmp_path, query, entries):
+    """Twenty different made-up events and their repeats, in two matches and three minutes."""
+    events = [_event("m", 1 + i % 2, goal=i % 2, text=f"made up {i}") for i in range(19)] + [_event("n", 1)]
+    _arriving(spark, f"{tmp_path}/match_events.parquet", events * 2)
+    stream = live.event_stream(spark, f"{tmp_path}/match_events.parquet", MATCH_EVENTS_SCHEMA)
+    q = query(stream).writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in q.recentProgress) == entries
+    assert sum(r.home_goals for r in query(spark.read.parquet(f"{tmp_path}/match_events.parquet")).collect()) == 9
