@@ -81,15 +81,17 @@ def goals_of(rows: str, side: int) -> Column:
 
 
 def minute_counts(events: DataFrame, last: int = 90) -> DataFrame:
-    """Per (match, minute clipped to 1..last): events and goals per side, repeats once."""
-    d = first_copies(events.where(F.col("time").isNotNull()), "id_odsp", "time", "side", "is_goal")
+    """Per (match, minute clipped to 1..last): events and goals per side, repeats once.
+
+    State has one entry per match and minute: the digests of its different events. Repeats fall
+    in the same minute, so no state for each event is needed.
+    """
+    d = digested(events.where(F.col("time").isNotNull()), "id_odsp", "time", "side", "is_goal")
     minute = F.least(F.greatest(F.col("time"), F.lit(1)), F.lit(last)).cast("int")
-    goal = F.col("is_goal") == 1
-    return d.groupBy("id_odsp", minute.alias("minute")).agg(
-        F.count("*").alias("events"),
-        F.count(F.when(goal & (F.col("side") == 1), 1)).alias("home_goals"),
-        F.count(F.when(goal & (F.col("side") == 2), 1)).alias("away_goals"),
-    )
+    found = F.collect_set(F.struct("_digest", scoring_side().alias("goal"))).alias("_rows")
+    return d.groupBy("id_odsp", minute.alias("minute")).agg(found).select(
+        "id_odsp", "minute", F.size("_rows").cast("bigint").alias("events"),
+        goals_of("_rows", 1).alias("home_goals"), goals_of("_rows", 2).alias("away_goals"))
 
 
 def match_score(events: DataFrame) -> DataFrame:

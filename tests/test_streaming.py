@@ -115,7 +115,7 @@ def test_a_backlog_of_many_files_is_one_batch(spark, tmp_path):
     assert live.current_state(spark, f"{tmp_path}/sink", ["id_odsp", "minute"]).count() == 5
 
 
-@pytest.mark.parametrize(("query", "entries"), [(live.match_score, 2)])
+@pytest.mark.parametrize(("query", "entries"), [(live.match_score, 2), (live.minute_counts, 3)])
 def test_state_does_not_grow_with_the_events_of_a_key(spark, tmp_path, query, entries):
     """Twenty different made-up events and their repeats, in two matches and three minutes."""
     events = [_event("m", 1 + i % 2, goal=i % 2, text=f"made up {i}") for i in range(19)] + [_event("n", 1)]
