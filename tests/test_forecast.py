@@ -101,3 +101,23 @@ def test_scaler_and_correlations_skip_nulls_and_know_constants(spark):
     for (f, t), value in r.items():
         pairs = np.array([(x["abcd".index(f)], x[4 + "yz".index(t)]) for x in rows if None not in (x["abcd".index(f)], x[4 + "yz".index(t)])])
         assert value == pytest.approx(np.corrcoef(pairs.T)[0, 1], abs=1e-9)
+
+
+def test_tasks_take_sequences_step_by_step(spark):
+    """Made-up sequences of 45 or 20 steps; a task gets 100 steps at a time, so most sequences are cut."""
+    rng = np.random.default_rng(4)
+    rows = [(f"m{i}", rng.normal(size=(20 if i % 3 else 45, 4)).astype(np.float32).tolist()) for i in range(40)]
+    sequences = spark.createDataFrame(rows, "id_odsp string, sequence array<array<float>>").coalesce(1)
+    found = models.sequence_features(sequences)
+    assert "Generate posexplode" in found._jdf.queryExecution().executedPlan().toString()
+    most = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        got = {r.id_odsp: r.features.toArray() for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", most)
+    assert len(got) == len(rows)
+    for name, steps in rows:
+        x = np.array(steps)
+        want = np.concatenate([x[-1], x.mean(0), x[-10:].mean(0), models.sequence_states(x[None])[0]])
+        assert np.allclose(got[name], want)
