@@ -100,3 +100,16 @@ def test_full_match_momentum_and_rates_match_pandas(spark, sf_tiny):
             assert np.allclose(g[f"{s}_attempts_per_minute"], cum_att / per_min)
             assert np.allclose(g[f"{s}_xg_per_minute"], cum_xg / per_min)
         assert np.allclose(g["attempt_rate_diff"], g["home_attempts_per_minute"] - g["away_attempts_per_minute"])
+
+
+def test_wide_rows_are_dealt_by_their_number(spark, sf_tiny, monkeypatch):
+    """Spark would put the few narrow bytes of many events into one or two tasks."""
+    from sportframe.operators import timeline
+
+    events = spark.range(1000).selectExpr("cast(id % 200 as string) as id_odsp", "id")
+    monkeypatch.setattr(timeline, "ROWS_OF_A_TASK", 50)
+    dealt = timeline.dealt_for_wide_rows(events, "id_odsp")
+    assert dealt.rdd.getNumPartitions() == 21 and dealt.distinct().count() == 1000
+    table = xj.run_first_half_minute_table(spark, sf_tiny)
+    n = spark.read.parquet(os.path.join(sf_tiny, "match_events.parquet")).count()
+    assert table.rdd.getNumPartitions() == max(8, n // 50 + 1)
