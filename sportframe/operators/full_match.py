@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportframe.functions.exprs import flag, goal_from_text
-from sportframe.operators.timeline import minute_grid
+from sportframe.operators.timeline import minute_grid, tasks_for_wide_rows
 
 KEY = "match_id"
 SIDE_MEASURES = ["event", "goal", "attempt", "corner", "foul", "key_pass", "offside"]
@@ -36,7 +36,9 @@ def minute_level(events: DataFrame, half: int = 45) -> DataFrame:
         flag(F.col("event_type") == 9).alias("offside"), flag(F.col("event_type2") == 12).alias("key_pass"),
         F.coalesce(F.col("fast_break"), F.lit(0)).alias("fast"), F.coalesce(F.col("xg"), F.lit(0.0)).alias("xg"),
         F.lit(1).alias("event"),
-    ).repartition(KEY)
+    )
+    tasks = tasks_for_wide_rows(events)
+    ev = ev.repartition(tasks, KEY)
     measures = {}
     for name in SIDE_MEASURES:
         for s, code in (("home", 1), ("away", 2)):
@@ -55,7 +57,8 @@ def minute_level(events: DataFrame, half: int = 45) -> DataFrame:
         F.min_by(F.when(F.col("side") == 2, F.col("event_team")), F.when((F.col("side") == 2) & F.col("event_team").isNotNull(),
                  F.struct("t", "sort_order"))).alias("away_team"),
     )
-    m = grid.join(xg_min, [KEY, "time"], "left").join(teams, KEY, "left").fillna(
+    # The join by minute deals the rows anew; the windows that make them wide need whole matches.
+    m = grid.join(xg_min, [KEY, "time"], "left").repartition(tasks, KEY).join(teams, KEY, "left").fillna(
         0, subset=["home_xg", "away_xg", "sort_order_max", "sort_order_min"])
     m = m.withColumn("home_team", F.coalesce("home_team", F.lit("UnknownHome"))) \
          .withColumn("away_team", F.coalesce("away_team", F.lit("UnknownAway")))

@@ -113,3 +113,6 @@ def test_wide_rows_are_dealt_by_their_number(spark, sf_tiny, monkeypatch):
     table = xj.run_first_half_minute_table(spark, sf_tiny)
     n = spark.read.parquet(os.path.join(sf_tiny, "match_events.parquet")).count()
     assert table.rdd.getNumPartitions() == max(8, n // 50 + 1)
+    from sportframe.plans import dataset_jobs as dj
+
+    assert dj.run_sliding_sequences(spark, sf_tiny).rdd.getNumPartitions() == max(8, n // 50 + 1)
