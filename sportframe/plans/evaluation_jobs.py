@@ -151,7 +151,7 @@ def half_time_context(spark: SparkSession, base_dir: str) -> DataFrame:
     events = read_table(spark, base_dir, "match_events")
     totals = football.first_half_totals(events).select("id_odsp", F.col("pressure_minutes_diff").alias("P"),
                                                        F.col("home_goals").alias("hg"), F.col("away_goals").alias("ag"))
-    minutes = minute_table.in_match_features(feature_jobs.run_first_half_minute_table(spark, base_dir))
+    minutes = minute_table.in_match_features(feature_jobs.run_first_half_minute_table(spark, base_dir).drop(*minute_table.METADATA), ["total_events_proxy"])
     activity = minutes.groupBy("id_odsp").agg(F.sum("total_events_proxy").alias("activity"))
     form = match_jobs.run_attach_team_form(spark, base_dir).select("id_odsp", F.col("goals_for_diff_10").alias("S"))
     return totals.join(activity, "id_odsp", "left").join(form, "id_odsp", "left").fillna(0, subset=["activity"])
